@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 def normalize_label_text(text: str | None) -> str | None:
@@ -16,7 +17,7 @@ def normalize_label_text(text: str | None) -> str | None:
     return " ".join(unicodedata.normalize("NFC", text).split()).upper()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _normalize_labels(texts: pd.Series) -> pd.Series:
     return texts.map(normalize_label_text, na_action="ignore")
 

@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from symptomix.functions.frames import round_doubles
-from symptomix.operators import classes, cleaning, features
+from symptomix.functions.frames import round_doubles, write_parquet
+from symptomix.operators import audits, catalog, classes, cleaning, features, profiles, sketches
 from symptomix.plans import prepare as prep
 from symptomix.session import new_run_dir
-from symptomix.sources.tables import CASE_SHEET, read_table, sheet_layout
+from symptomix.sources.tables import (CASE_SHEET, DISEASE_CATALOG, SHEET_LINES, SYMPTOM_CATALOG, read_table,
+                                      sheet_layout)
 
 
 def _sheet(spark: SparkSession, tables_dir: str):
@@ -110,3 +111,170 @@ def split_class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
                       F.coalesce("n_test", F.lit(0)).alias("n_test"))
               .withColumn("test_share", F.try_divide(F.col("n_test"), F.col("n_train") + F.col("n_test"))))
     return round_doubles(out)
+
+
+def _catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, DISEASE_CATALOG)
+
+
+def _symptoms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, SYMPTOM_CATALOG)
+
+
+def match_labels_to_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct raw diagnosis text with its catalog disease (null when none matches)."""
+    sheet, _ = _sheet(spark, tables_dir)
+    return catalog.label_mapping(sheet, _catalog(spark, tables_dir))
+
+
+def validate_case_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label status and null/invalid cell counts of every distinct delivery."""
+    sheet, layout = _sheet(spark, tables_dir)
+    out = audits.validate_rows(sheet, layout, _catalog(spark, tables_dir))
+    return out.select("case_id", "received_at", "label_status", "n_null_cells", "n_invalid_cells",
+                      "copy_consistent", "is_valid")
+
+
+def feature_cell_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null, zero, one and other cells per symptom column."""
+    sheet, layout = _sheet(spark, tables_dir)
+    return audits.cell_audit(sheet, layout)
+
+
+def identical_symptom_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of symptom columns equal in every row."""
+    sheet, layout = _sheet(spark, tables_dir)
+    return profiles.identical_columns(sheet, layout)
+
+
+def check_sheet_against_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sheet's symptom columns against the symptom catalog."""
+    sheet, _ = _sheet(spark, tables_dir)
+    return catalog.check_columns(catalog.sheet_columns(spark, sheet.schema), _symptoms(spark, tables_dir))
+
+
+def exact_duplicate_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries that arrived more than once as exact copies."""
+    sheet, _ = _sheet(spark, tables_dir)
+    return audits.exact_duplicates(sheet.select("case_id", "received_at"))
+
+
+def clinic_intake_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volume, repeats, resubmissions, late and undiagnosed cases per clinic."""
+    sheet, _ = _sheet(spark, tables_dir)
+    return audits.clinic_summary(sheet)
+
+
+def label_changes_on_resubmission(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cases whose diagnosis changed between first and latest delivery."""
+    sheet, _ = _sheet(spark, tables_dir)
+    return audits.label_changes(sheet, _catalog(spark, tables_dir))
+
+
+def disease_occurrence_vs_observed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published occurrence weight against observed share, per catalog disease."""
+    sheet, _ = _sheet(spark, tables_dir)
+    return round_doubles(audits.occurrence_vs_observed(sheet, _catalog(spark, tables_dir)))
+
+
+def diagnosis_share_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each catalog disease's share of diagnosed current cases per recording month."""
+    sheet, _ = _sheet(spark, tables_dir)
+    return round_doubles(audits.share_by_month(sheet, _catalog(spark, tables_dir)))
+
+
+def disease_severity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typical symptom count and severity of each catalog disease's complete cases."""
+    sheet, layout = _sheet(spark, tables_dir)
+    kept = cleaning.kept_cases(cleaning.current_cases(sheet, layout))
+    weights = catalog.severity_weights(_symptoms(spark, tables_dir), layout)
+    return round_doubles(audits.severity_profile(kept, weights, _catalog(spark, tables_dir)))
+
+
+def symptom_prevalence_by_disease(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each symptom is present among each diagnosis's complete cases."""
+    sheet, layout = _sheet(spark, tables_dir)
+    kept = cleaning.kept_cases(cleaning.current_cases(sheet, layout))
+    return round_doubles(profiles.prevalence(kept, layout.features))
+
+
+def top_symptoms_per_disease(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most prevalent symptoms of each diagnosis."""
+    sheet, layout = _sheet(spark, tables_dir)
+    kept = cleaning.kept_cases(cleaning.current_cases(sheet, layout))
+    prev = profiles.prevalence(kept, layout.features)
+    return round_doubles(profiles.top_symptoms(prev, _symptoms(spark, tables_dir)))
+
+
+def _chi_square(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = prepared_input(spark, tables_dir)
+    return profiles.chi_square(run.prepared, run.layout.features)
+
+
+def symptom_chi_square(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chi-square test of each symptom against the diagnosis over the ten kept classes."""
+    return round_doubles(_chi_square(spark, tables_dir).select("symptom", "chi_square", "dof", "p_value"))
+
+
+def select_top_symptoms(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
+    """The k symptoms most associated with the diagnosis (also written for training jobs)."""
+    top = write_parquet(profiles.select_top(_chi_square(spark, tables_dir), k),
+                        new_run_dir(spark, "selected_symptoms"))
+    return round_doubles(top)
+
+
+def rare_symptom_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Symptom columns too rare or too constant to help a classifier."""
+    sheet, layout = _sheet(spark, tables_dir)
+    kept = cleaning.kept_cases(cleaning.current_cases(sheet, layout))
+    return round_doubles(profiles.rare_columns(kept, layout.features))
+
+
+def conflicting_symptom_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Identical symptom profiles recorded under different diagnoses."""
+    sheet, layout = _sheet(spark, tables_dir)
+    kept = cleaning.kept_cases(cleaning.current_cases(sheet, layout))
+    return round_doubles(profiles.conflicting_profiles(kept, layout.features))
+
+
+def symptom_pair_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each pair of symptoms is present together, with Jaccard similarity."""
+    sheet, layout = _sheet(spark, tables_dir)
+    kept = cleaning.kept_cases(cleaning.current_cases(sheet, layout))
+    return round_doubles(profiles.cooccurrence(kept, layout.features))
+
+
+def approx_top_classes(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Estimated ten largest classes from a bounded-memory sketch."""
+    return sketches.approximate_top_classes(_kept(spark, tables_dir), k)
+
+
+def approx_distinct_profiles(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Estimated distinct symptom profiles overall and per large class."""
+    sheet, layout = _sheet(spark, tables_dir)
+    kept = cleaning.kept_cases(cleaning.current_cases(sheet, layout))
+    top = classes.top_classes(classes.count_classes(kept), k)
+    return sketches.approximate_distinct_profiles(kept, top)
+
+
+def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, SHEET_LINES)
+
+
+def ingest_intake_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status of every intake CSV line; good lines are loaded, the rest quarantined."""
+    from symptomix.plans import intake
+    return intake.ingest(_lines(spark, tables_dir), new_run_dir(spark, "ingest_intake_csv")).status
+
+
+def intake_csv_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inferred column types of the intake CSV files and cells outside the flag domain."""
+    from symptomix.plans import intake
+    return intake.intake_schema(_lines(spark, tables_dir))
+
+
+def naive_bayes_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metrics row of Naive Bayes trained on the raw intake CSV rows."""
+    from symptomix.plans import intake
+    run = intake.naive_bayes_csv_job(_lines(spark, tables_dir), new_run_dir(spark, "naive_bayes_csv_job"))
+    return round_doubles(run.metrics)
