@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from symptomix.functions.cells import INVALID_CELL, NULL_CELL, cell_code, is_blank
+
+__all__ = ["coded", "with_status", "current_cases", "kept_cases", "dropped_cases", "left_out_counts",
+           "feature_vector", "is_blank", "OK", "NO_LABEL", "NULL", "INVALID", "REASONS"]
 from symptomix.operators.versions import ARRIVAL, KEY, latest_by_case
 from symptomix.sources.tables import SheetLayout
 
