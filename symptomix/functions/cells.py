@@ -43,6 +43,39 @@ def cell_code(name: str, is_text: bool) -> Column:
             .otherwise(F.lit(INVALID_CELL))).cast("tinyint")
 
 
+_WS_SQL = "' \\t\\n\\r\\f\\u000B'"
+
+
+def cell_number_sql(name: str, is_text: bool) -> str:
+    """SQL text of :func:`cell_number`."""
+    q = "`" + name.replace("`", "``") + "`"
+    if is_text:
+        return f"try_cast(btrim({q}, {_WS_SQL}) as double)"
+    return f"cast({q} as double)"
+
+
+def cell_code_sql(name: str, is_text: bool) -> str:
+    """SQL text of :func:`cell_code`."""
+    q = "`" + name.replace("`", "``") + "`"
+    v = cell_number_sql(name, is_text)
+    return (f"cast(CASE WHEN {q} IS NULL THEN {NULL_CELL} WHEN {v} = 0 THEN {ZERO} "
+            f"WHEN {v} = 1 THEN {ONE} ELSE {INVALID_CELL} END AS tinyint)")
+
+
+def cell_key_sql(name: str, is_text: bool) -> str:
+    """SQL text of :func:`cell_key`."""
+    num = f"cast({cell_number_sql(name, is_text)} as string)"
+    if not is_text:
+        return num
+    q = "`" + name.replace("`", "``") + "`"
+    return f"coalesce({num}, concat('text:', btrim({q}, {_WS_SQL})))"
+
+
+def codes_array(names, layout) -> Column:
+    """The packed cell codes of ``names`` (in order) as one array<tinyint> expression."""
+    return F.expr("array(" + ", ".join(cell_code_sql(c, layout.is_text(c)) for c in names) + ")")
+
+
 def cell_key(name: str, is_text: bool) -> Column:
     """A comparable form of a cell: its number as text, else its trimmed text; null stays null."""
     num = cell_number(name, is_text)

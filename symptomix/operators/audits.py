@@ -7,7 +7,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from symptomix.functions.cells import cell_code, is_blank, INVALID_CELL, NULL_CELL
+from symptomix.functions.cells import INVALID_CELL, NULL_CELL, codes_array, is_blank
+from symptomix.functions.sql import ident, number_array, string_array
 from symptomix.functions.frames import MICROS_PER_HOUR, utc_day
 from symptomix.operators.catalog import match_texts
 from symptomix.operators.versions import ARRIVAL, KEY, deliveries, latest_by_case
@@ -127,10 +128,8 @@ def validate_rows(sheet: DataFrame, layout: SheetLayout, catalog: DataFrame,
     exported copy to its original (default: ``x_1`` copies ``x``).
     """
     copies = duplicates or {c: c[:-2] for c in layout.symptoms if c.endswith("_1") and c[:-2] in layout.types}
-    codes = F.array(*[cell_code(c, layout.is_text(c)) for c in layout.symptoms])
-    consistent = F.lit(True)
-    for copy, original in copies.items():
-        consistent = consistent & F.col(copy).eqNullSafe(F.col(original))
+    codes = codes_array(layout.symptoms, layout)
+    consistent = F.expr(" AND ".join([f"({ident(c)} <=> {ident(o)})" for c, o in copies.items()] or ["true"]))
     per_row = sheet.select(KEY, ARRIVAL, "diagnosis", codes.alias("_codes"), consistent.alias("copy_consistent"))
     per_row = per_row.select(
         KEY, ARRIVAL, "diagnosis", "copy_consistent",
@@ -172,11 +171,11 @@ def cell_audit(sheet: DataFrame, layout: SheetLayout) -> DataFrame:
     NumPy and emits one row per column, and Spark sums those partial counts.
     """
     cols = list(layout.symptoms)
-    codes = F.array(*[cell_code(c, layout.is_text(c)) for c in cols]).alias("_codes")
+    codes = codes_array(cols, layout).alias("_codes")
     partial = sheet.select(codes).mapInPandas(
         _code_counts(len(cols)), "_j int, n_zero long, n_one long, n_null long, n_other long")
     counts = partial.groupBy("_j").agg(*[F.sum(c).alias(c) for c in ("n_null", "n_zero", "n_one", "n_other")])
-    names = F.array(*[F.lit(c) for c in cols])
+    names = string_array(cols)
     return counts.select(F.element_at(names, F.col("_j") + 1).alias("column_name"),
                          "n_null", "n_zero", "n_one", "n_other")
 
@@ -187,7 +186,7 @@ def severity_profile(kept: DataFrame, weights: list[int], catalog: DataFrame) ->
     ``weights`` are the per-feature severities in feature order; a case's severity
     is the weighted count of its present features.
     """
-    severity = F.aggregate(F.zip_with("flags", F.array(*[F.lit(w) for w in weights]),
+    severity = F.aggregate(F.zip_with("flags", number_array(weights, "bigint"),
                                       lambda x, w: x.cast("long") * w),
                            F.lit(0).cast("long"), lambda acc, v: acc + v)
     per_text = (kept.select(F.col("diagnosis").alias("raw_diagnosis"), "n_present", severity.alias("_sev"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from symptomix.functions.cells import INVALID_CELL, NULL_CELL, cell_code, is_blank
+from symptomix.functions.cells import INVALID_CELL, NULL_CELL, codes_array, is_blank
 
 __all__ = ["coded", "with_status", "current_cases", "kept_cases", "dropped_cases", "left_out_counts",
            "feature_vector", "is_blank", "OK", "NO_LABEL", "NULL", "INVALID", "REASONS"]
@@ -30,7 +30,7 @@ def coded(sheet: DataFrame, layout: SheetLayout, carry: tuple[str, ...] = ("diag
           columns: tuple[str, ...] | None = None) -> DataFrame:
     """Narrow projection: key, arrival, ``carry`` columns and the packed ``codes`` array."""
     cols = layout.features if columns is None else columns
-    codes = F.array(*[cell_code(c, layout.is_text(c)) for c in cols]).alias("codes")
+    codes = codes_array(cols, layout).alias("codes")
     keep = [c for c in (KEY, ARRIVAL, *carry) if c in sheet.columns]
     return sheet.select(*keep, codes)
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from symptomix.functions.sql import number_array
 from symptomix.operators.ordering import rank_with_totals
 
 ACTUAL = "class_id"
@@ -139,7 +140,7 @@ def one_vs_rest_auc(scored: DataFrame, labels: list[float], dictionary: DataFram
     per_class = scored.select(
         "class_id",
         F.posexplode(F.col("probabilities")).alias("_pos", "score"))
-    label_of = F.element_at(F.array(*[F.lit(float(v)) for v in labels]), F.col("_pos") + 1)
+    label_of = F.element_at(number_array(labels), F.col("_pos") + 1)
     per_class = per_class.select(label_of.alias("cls"), "score",
                                  (F.col("class_id") == label_of).alias("_is_pos"))
     counts = (per_class.groupBy("cls", "score")

@@ -16,6 +16,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from symptomix.functions.sql import number_array
+
 LABEL = "class_id"
 VECTOR = "vector"
 
@@ -96,7 +98,7 @@ def score(model: PipelineModel, rows: DataFrame, labels: list[float] | None = No
     if labels is None:
         predicted = F.col("prediction")
     else:
-        predicted = F.element_at(F.array(*[F.lit(float(v)) for v in labels]), position + 1)
+        predicted = F.element_at(number_array(labels), position + 1)
     return (scored.withColumn("probabilities", probs)
                   .withColumn("predicted_class_id", predicted)
                   .withColumn("probability", F.element_at("probabilities", position + 1))
@@ -108,5 +110,5 @@ def probability_of(labels: list[float] | None, class_col: str = LABEL):
     """The posterior a scored row gave to the class in ``class_col`` (null if not a model class)."""
     if labels is None:
         return F.try_element_at("probabilities", F.col(class_col).cast("int") + 1)
-    index = F.array_position(F.array(*[F.lit(float(v)) for v in labels]), F.col(class_col))
+    index = F.array_position(number_array(labels), F.col(class_col))
     return F.when(index > 0, F.try_element_at("probabilities", index.cast("int")))

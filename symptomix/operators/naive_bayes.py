@@ -17,13 +17,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from symptomix.functions.sql import element_sums, string_array
+
 
 def class_statistics(rows: DataFrame, n_features: int) -> DataFrame:
     """Per class: ``n`` rows and ``sums`` (array of per-feature sums, feature order)."""
-    sums = [F.sum(F.col("features")[j]).alias(f"_s{j}") for j in range(n_features)]
-    per_class = rows.groupBy("class_id").agg(F.count(F.lit(1)).alias("n"), *sums)
-    return per_class.select("class_id", "n",
-                            F.array(*[F.col(f"_s{j}") for j in range(n_features)]).alias("sums"))
+    return rows.groupBy("class_id").agg(F.count(F.lit(1)).alias("n"),
+                                        element_sums("features", n_features, "sums"))
 
 
 def parameters(stats: DataFrame, feature_names: list[str] | tuple[str, ...],
@@ -40,7 +40,7 @@ def parameters(stats: DataFrame, feature_names: list[str] | tuple[str, ...],
     log_prior = F.log((F.col("n") + a) / (F.col("_N") + F.col("_K") * a))
     exploded = per_class.select("class_id", log_prior.alias("log_prior"), "_s_c",
                                 F.posexplode("sums").alias("feature_index", "_s_cj"))
-    names = F.array(*[F.lit(n) for n in feature_names])
+    names = string_array(feature_names)
     out = exploded.select(
         "class_id",
         F.col("feature_index").cast("int").alias("feature_index"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from symptomix.functions.frames import write_parquet
 from symptomix.functions.split import split_side
+from symptomix.functions.sql import ident
 from symptomix.operators import classes
 from symptomix.plans.jobs import ModelRun, train_and_evaluate
 from symptomix.plans.prepare import PreparedInput
@@ -63,7 +64,8 @@ def prepare_csv_rows(intake: IntakeRun, output_dir: str, k: int = 10, seed: int
                          types={c: "int" for c in intake.header[1:]})
     rows = intake.rows.select(
         F.concat_ws(":", "file_name", F.col("line_no").cast("string")).alias("case_id"),
-        "diagnosis", F.array(*[F.col(c).cast("double") for c in features]).alias("features"))
+        "diagnosis", F.expr("array(" + ", ".join(f"cast({ident(c)} as double)" for c in features) + ")")
+                     .alias("features"))
     counts = rows.groupBy("diagnosis").agg(F.count(F.lit(1)).alias("n"))
     dictionary = write_parquet(classes.class_dictionary(classes.top_classes(counts, k)),
                                f"{output_dir}/classes")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from symptomix.functions.cells import trim_ws
+from symptomix.functions.sql import ident, string_array
 
 # One CSV field: a double-quoted run (doubled quotes allowed) or anything up to a comma.
 FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
@@ -100,9 +101,9 @@ def common_header(lines: DataFrame) -> list[str]:
 def typed_rows(status: DataFrame, header: list[str]) -> DataFrame:
     """The 'ok' lines as typed rows: diagnosis plus one int flag per header column."""
     ok = status.filter(F.col("status") == OK)
-    flags = [trim_ws(F.element_at("fields", i + 1)).cast("int").alias(name)
-             for i, name in enumerate(header) if i > 0]
-    return ok.select("file_name", "line_no", F.col("diagnosis"), *flags)
+    ws = "' \\t\\n\\r\\f\\u000B'"
+    flags = [f"cast(btrim(fields[{i}], {ws}) as int) AS {ident(name)}" for i, name in enumerate(header) if i > 0]
+    return ok.selectExpr("file_name", "line_no", "diagnosis", *flags)
 
 
 def inferred_schema(status: DataFrame, header: list[str]) -> DataFrame:
@@ -120,7 +121,7 @@ def inferred_schema(status: DataFrame, header: list[str]) -> DataFrame:
         F.sum(nonempty.cast("long")).alias("n_nonempty"),
         F.sum((nonempty & ~F.col("_v").isin("0", "1")).cast("long")).alias("_not_flag"),
         F.sum((nonempty & ~F.col("_v").rlike(r"^[+-]?[0-9]+$")).cast("long")).alias("_not_int"))
-    names = F.array(*[F.lit(h) for h in header])
+    names = string_array(header)
     is_label = F.col("position") == 1
     return per_position.filter(F.col("position") <= len(header)).select(
         F.col("position").cast("int"),

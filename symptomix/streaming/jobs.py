@@ -16,6 +16,7 @@ from pyspark.sql.types import (ArrayType, ByteType, DateType, DoubleType, Intege
 
 from symptomix.functions.frames import MICROS_PER_DAY, hours_between, utc_day
 from symptomix.functions.split import TEST, TRAIN, split_side
+from symptomix.functions.sql import element_sums, number_array
 from symptomix.operators import cleaning, naive_bayes
 from symptomix.operators.ordering import rank_with_totals
 from symptomix.plans import prepare, scoring
@@ -121,8 +122,7 @@ def naive_bayes_statistics(stream: DataFrame, layout: SheetLayout, dictionary: D
         signed = batch.filter(F.col("class_id").isNotNull()).select(
             "class_id", F.col("sign").cast("long").alias("n"),
             F.transform("flags", lambda x: x.cast("long") * F.col("sign")).alias("sums"))
-        deltas = signed.groupBy("class_id").agg(
-            F.sum("n").alias("n"), F.array(*[F.sum(F.col("sums")[j]) for j in range(width)]).alias("sums"))
+        deltas = signed.groupBy("class_id").agg(F.sum("n").alias("n"), element_sums("sums", width, "sums"))
         sinks.merge_vector_totals(deltas, root, batch_id, "class_id", "n", "sums", width)
     run_available(changes.writeStream.foreachBatch(merge), checkpoint)
 
@@ -143,7 +143,7 @@ def running_accuracy(stream: DataFrame, layout: SheetLayout, saved: scoring.Save
     """Correct and scored test cases per UTC day of their current version's arrival."""
     rows = _labelled(stream, layout, saved.dictionary, seed, train_percent)
     eligible = (F.col("status") == cleaning.OK) & F.col("class_id").isNotNull() & (F.col("split") == TEST)
-    zeros = F.array(*[F.lit(0.0) for _ in layout.features])
+    zeros = number_array([0.0] * len(layout.features))
     rows = rows.withColumn("features", F.when(eligible, cleaning.feature_vector("codes")).otherwise(zeros))
     rows = rows.withColumn("_eligible", eligible)
     from symptomix.operators import models

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from symptomix.functions.frames import write_parquet
+from symptomix.functions.sql import element_sums
 from symptomix.sources import snapshots
 
 PARTS = ("totals",)
@@ -44,7 +45,7 @@ def merge_vector_totals(deltas: DataFrame, root: str, batch_id: int, key: str, c
         combined = spark.read.parquet(f"{base}/totals").select(key, count, vector).unionByName(combined)
     totals = combined.groupBy(key).agg(
         F.sum(count).alias(count),
-        F.array(*[F.sum(F.col(vector)[j]) for j in range(width)]).alias(vector))
+        element_sums(vector, width, vector))
     write_parquet(totals, f"{snapshots.new_attempt(root, batch_id)}/totals")
 
 
