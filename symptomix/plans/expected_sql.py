@@ -107,3 +107,195 @@ WHERE table_name = 'case_sheet'
   AND ordinal_position > (SELECT ordinal_position FROM information_schema.columns
                           WHERE table_name = 'case_sheet' AND column_name = 'received_at')
   AND column_name <> 'hand_redness_1'"""
+
+# Normalised label: NFC, white-space runs collapsed, trimmed, upper-cased.
+_NORMALIZED = "upper(trim(regexp_replace(nfc_normalize({x}), '\\s+', ' ', 'g')))"
+
+MATCH_LABELS_TO_CATALOG = """
+WITH texts AS (
+  SELECT diagnosis AS raw_diagnosis, count(*)::BIGINT AS n_rows
+  FROM case_sheet WHERE diagnosis IS NOT NULL GROUP BY diagnosis
+), cat AS (
+  SELECT disease_id, disease_name, """ + _NORMALIZED.format(x="disease_name") + """ AS k FROM disease_catalog
+)
+SELECT t.raw_diagnosis, c.disease_id, c.disease_name,
+       coalesce(t.raw_diagnosis = c.disease_name, false) AS is_canonical, t.n_rows
+FROM texts t LEFT JOIN cat c ON """ + _NORMALIZED.format(x="t.raw_diagnosis") + """ = c.k"""
+
+EXACT_DUPLICATE_CASES = """
+SELECT case_id, received_at, count(*)::BIGINT AS copies
+FROM case_sheet GROUP BY case_id, received_at HAVING count(*) > 1"""
+
+CLINIC_INTAKE_SUMMARY = """
+WITH deliveries AS (
+  SELECT case_id, received_at, any_value(clinic_id) AS clinic_id, any_value(recorded_at) AS recorded_at,
+         any_value(diagnosis) AS diagnosis, count(*) AS copies
+  FROM case_sheet GROUP BY case_id, received_at
+), by_rows AS (
+  SELECT clinic_id, sum(copies)::BIGINT AS n_rows, count(*)::BIGINT AS n_deliveries,
+         count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(recorded_at) > 86400000000)::BIGINT AS n_late,
+         min(recorded_at) AS first_recorded_at, max(recorded_at) AS last_recorded_at
+  FROM deliveries GROUP BY clinic_id
+), per_case AS (
+  SELECT case_id, arg_max(clinic_id, received_at) AS clinic_id,
+         arg_max(coalesce(diagnosis, ''), received_at) AS diagnosis, count(*) AS versions
+  FROM deliveries GROUP BY case_id
+), by_cases AS (
+  SELECT clinic_id, count(*)::BIGINT AS n_cases,
+         count(*) FILTER (WHERE versions > 1)::BIGINT AS n_resubmitted,
+         count(*) FILTER (WHERE trim(diagnosis, WS) = '')::BIGINT AS n_undiagnosed
+  FROM per_case GROUP BY clinic_id
+)
+SELECT coalesce(r.clinic_id, c.clinic_id) AS clinic_id,
+       coalesce(n_rows, 0)::BIGINT AS n_rows, coalesce(n_deliveries, 0)::BIGINT AS n_deliveries,
+       coalesce(n_cases, 0)::BIGINT AS n_cases, coalesce(n_resubmitted, 0)::BIGINT AS n_resubmitted,
+       coalesce(n_late, 0)::BIGINT AS n_late, coalesce(n_undiagnosed, 0)::BIGINT AS n_undiagnosed,
+       first_recorded_at, last_recorded_at
+FROM by_rows r FULL JOIN by_cases c ON r.clinic_id = c.clinic_id""".replace("WS", _WS)
+
+LABEL_CHANGES_ON_RESUBMISSION = """
+WITH deliveries AS (
+  SELECT case_id, received_at, any_value(diagnosis) AS diagnosis FROM case_sheet GROUP BY case_id, received_at
+), per_case AS (
+  SELECT case_id,
+         (SELECT diagnosis FROM deliveries x WHERE x.case_id = d.case_id ORDER BY received_at LIMIT 1) AS first_diagnosis,
+         (SELECT diagnosis FROM deliveries x WHERE x.case_id = d.case_id ORDER BY received_at DESC LIMIT 1) AS latest_diagnosis,
+         min(received_at) AS first_received_at, max(received_at) AS latest_received_at,
+         count(*)::BIGINT AS n_versions
+  FROM deliveries d GROUP BY case_id
+), cat AS (
+  SELECT disease_id, """ + _NORMALIZED.format(x="disease_name") + """ AS k FROM disease_catalog
+)
+SELECT p.case_id, p.first_diagnosis, p.latest_diagnosis, p.first_received_at, p.latest_received_at,
+       p.n_versions, coalesce(c1.disease_id IS NOT NULL AND c1.disease_id = c2.disease_id, false) AS same_disease
+FROM per_case p
+LEFT JOIN cat c1 ON """ + _NORMALIZED.format(x="p.first_diagnosis") + """ = c1.k
+LEFT JOIN cat c2 ON """ + _NORMALIZED.format(x="p.latest_diagnosis") + """ = c2.k
+WHERE p.first_diagnosis IS DISTINCT FROM p.latest_diagnosis"""
+
+# Current cases whose diagnosis matches a catalog disease.
+_MATCHED_CURRENT = CURRENT_CASES + """,
+cat AS (
+  SELECT disease_id, disease_name, occurrence_weight, """ + _NORMALIZED.format(x="disease_name") + """ AS k
+  FROM disease_catalog
+),
+matched AS (
+  SELECT cur.*, cat.disease_id, cat.disease_name FROM cur JOIN cat
+  ON """ + _NORMALIZED.format(x="cur.diagnosis") + """ = cat.k
+)"""
+
+DISEASE_OCCURRENCE_VS_OBSERVED = "WITH " + _MATCHED_CURRENT + """,
+n AS (SELECT disease_id, count(*) AS n_cases FROM matched GROUP BY disease_id)
+SELECT cat.disease_id, cat.disease_name,
+       round(occurrence_weight / sum(occurrence_weight) OVER (), 6) AS expected_share,
+       coalesce(n.n_cases, 0)::BIGINT AS n_cases,
+       round(coalesce(n.n_cases, 0) / (SELECT count(*) FROM matched), 6) AS observed_share,
+       round(CASE WHEN occurrence_weight <> 0 THEN
+         (coalesce(n.n_cases, 0) / (SELECT count(*) FROM matched))
+         / (occurrence_weight / sum(occurrence_weight) OVER ()) END, 6) AS ratio
+FROM cat LEFT JOIN n USING (disease_id)"""
+
+DIAGNOSIS_SHARE_BY_MONTH = "WITH " + _MATCHED_CURRENT + """,
+m AS (
+  SELECT date_trunc('month', (recorded_at AT TIME ZONE 'UTC'))::DATE AS month, disease_id, disease_name,
+         count(*)::BIGINT AS n_cases
+  FROM matched GROUP BY ALL
+)
+SELECT month, disease_id, disease_name, n_cases,
+       round(n_cases / sum(n_cases) OVER (PARTITION BY month), 6) AS share,
+       row_number() OVER (PARTITION BY month ORDER BY n_cases DESC, disease_name)::INTEGER AS rank_in_month
+FROM m"""
+
+# Complete cases with one row per present feature.
+_KEPT_CELLS = KEPT_CASES + """,
+kept_cells AS (
+  SELECT kept.case_id, kept.diagnosis, cells.symptom,
+         (TRY_CAST(trim(cells.cell, WS) AS DOUBLE) = 1)::INTEGER AS present
+  FROM kept JOIN cells USING (case_id)
+)""".replace("WS", _WS)
+
+SYMPTOM_PREVALENCE_BY_DISEASE = "WITH " + _KEPT_CELLS + """
+SELECT diagnosis, symptom, count(*)::BIGINT AS n_cases, sum(present)::BIGINT AS n_present,
+       round(sum(present) / count(*), 6) AS prevalence
+FROM kept_cells GROUP BY diagnosis, symptom"""
+
+RARE_SYMPTOM_COLUMNS = "WITH " + _KEPT_CELLS + """,
+p AS (SELECT symptom, sum(present)::BIGINT AS n_present, sum(present) / count(*) AS share
+      FROM kept_cells GROUP BY symptom)
+SELECT symptom, n_present, round(share, 6) AS share, (share = 0 OR share = 1) AS is_constant
+FROM p WHERE share < 0.001 OR share > 0.999"""
+
+TOP_SYMPTOMS_PER_DISEASE = "WITH " + _KEPT_CELLS + """,
+p AS (SELECT diagnosis, symptom, sum(present) AS n_present, sum(present) / count(*) AS prevalence
+      FROM kept_cells GROUP BY diagnosis, symptom),
+r AS (SELECT *, row_number() OVER (PARTITION BY diagnosis ORDER BY prevalence DESC, symptom) AS rank
+      FROM p WHERE n_present > 0)
+SELECT r.diagnosis, r.rank::INTEGER AS rank, r.symptom, s.display_name, s.body_system,
+       round(r.prevalence, 6) AS prevalence
+FROM r LEFT JOIN symptom_catalog s ON s.column_name = r.symptom WHERE r.rank <= 5"""
+
+DISEASE_SEVERITY_PROFILE = "WITH " + _KEPT_CELLS + """,
+sev AS (
+  SELECT k.case_id, k.diagnosis, sum(k.present)::BIGINT AS n_present,
+         sum(k.present * coalesce(s.severity, 0))::BIGINT AS severity
+  FROM kept_cells k LEFT JOIN symptom_catalog s ON s.column_name = k.symptom
+  GROUP BY k.case_id, k.diagnosis
+), catn AS (
+  SELECT disease_id, disease_name, """ + _NORMALIZED.format(x="disease_name") + """ AS k FROM disease_catalog
+)
+SELECT c.disease_id, c.disease_name, count(*)::BIGINT AS n_cases,
+       round(avg(sev.n_present), 6) AS mean_present, round(avg(sev.severity), 6) AS mean_severity,
+       max(sev.severity)::BIGINT AS max_severity
+FROM sev JOIN catn c ON """ + _NORMALIZED.format(x="sev.diagnosis") + """ = c.k
+GROUP BY c.disease_id, c.disease_name"""
+
+SYMPTOM_PAIR_COOCCURRENCE = "WITH " + _KEPT_CELLS + """,
+present AS (SELECT case_id, symptom FROM kept_cells WHERE present = 1),
+singles AS (SELECT symptom, count(*) AS n FROM present GROUP BY symptom),
+pairs AS (
+  SELECT a.symptom AS symptom_a, b.symptom AS symptom_b, count(*)::BIGINT AS n_both
+  FROM present a JOIN present b ON a.case_id = b.case_id AND a.symptom < b.symptom
+  GROUP BY a.symptom, b.symptom
+)
+SELECT p.symptom_a, p.symptom_b, p.n_both, sa.n::BIGINT AS n_a, sb.n::BIGINT AS n_b,
+       round(p.n_both / (sa.n + sb.n - p.n_both), 6) AS jaccard
+FROM pairs p JOIN singles sa ON sa.symptom = p.symptom_a JOIN singles sb ON sb.symptom = p.symptom_b"""
+
+FEATURE_CELL_AUDIT = """
+WITH cells AS (
+  FROM (SELECT COLUMNS(* EXCLUDE (case_id, diagnosis, clinic_id, recorded_at, received_at))::VARCHAR FROM case_sheet)
+  UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+), v AS (SELECT column_name, cell, TRY_CAST(trim(cell, WS) AS DOUBLE) AS x FROM cells)
+SELECT column_name,
+       count(*) FILTER (WHERE cell IS NULL)::BIGINT AS n_null,
+       count(*) FILTER (WHERE x = 0)::BIGINT AS n_zero,
+       count(*) FILTER (WHERE x = 1)::BIGINT AS n_one,
+       count(*) FILTER (WHERE cell IS NOT NULL AND (x IS NULL OR x NOT IN (0, 1)))::BIGINT AS n_other
+FROM v GROUP BY column_name""".replace("WS", _WS)
+
+VALIDATE_CASE_ROWS = ("""
+WITH d AS (
+  SELECT * FROM case_sheet
+  QUALIFY row_number() OVER (PARTITION BY case_id, received_at ORDER BY received_at) = 1
+), cells AS (
+  FROM (SELECT case_id, received_at,
+               COLUMNS(* EXCLUDE (case_id, received_at, diagnosis, clinic_id, recorded_at))::VARCHAR FROM d)
+  UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (case_id, received_at))))
+), counts AS (
+  SELECT case_id, received_at,
+         count(*) FILTER (WHERE cell IS NULL)::INTEGER AS n_null_cells,
+         count(*) FILTER (WHERE cell IS NOT NULL AND
+                          coalesce(TRY_CAST(trim(cell, WS) AS DOUBLE) NOT IN (0, 1), true))::INTEGER AS n_invalid_cells
+  FROM cells GROUP BY case_id, received_at
+), cat AS (SELECT """ + _NORMALIZED.format(x="disease_name") + """ AS k FROM disease_catalog),
+labelled AS (
+  SELECT d.case_id, d.received_at,
+         CASE WHEN d.diagnosis IS NULL OR trim(d.diagnosis, WS) = '' THEN 'missing'
+              WHEN """ + _NORMALIZED.format(x="d.diagnosis") + """ IN (SELECT k FROM cat) THEN 'known'
+              ELSE 'unknown' END AS label_status,
+         (d.hand_redness_1 IS NOT DISTINCT FROM d.hand_redness) AS copy_consistent
+  FROM d
+)
+SELECT l.case_id, l.received_at, l.label_status, c.n_null_cells, c.n_invalid_cells, l.copy_consistent,
+       (l.label_status = 'known' AND c.n_null_cells = 0 AND c.n_invalid_cells = 0) AS is_valid
+FROM labelled l JOIN counts c USING (case_id, received_at)""").replace("WS", _WS)
