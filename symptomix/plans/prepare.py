@@ -35,13 +35,15 @@ def prepare_model_input(sheet: DataFrame, output_dir: str, k: int | None = 10,
     """Current cases, clean flags, the ``k`` largest classes, class ids and the hash split.
 
     Writes, under ``output_dir``: ``current_cases`` (one row per case with packed cell
-    codes and status), ``left_out`` (counts of left-out current cases by reason),
+    codes and status), ``dropped`` (left-out current cases with their reason),
+    ``left_out`` (counts of current cases by reason),
     ``classes`` (the class dictionary) and ``prepared`` (the model input).
     ``k=None`` keeps every class.  Identifiers, the label and the class id are
     rejected as features when the layout is built.
     """
     layout = sheet_layout(sheet.schema)
     current = write_parquet(cleaning.current_cases(sheet, layout), f"{output_dir}/current_cases")
+    write_parquet(cleaning.dropped_cases(current), f"{output_dir}/dropped")
     left_out = write_parquet(cleaning.left_out_counts(current), f"{output_dir}/left_out")
     kept = cleaning.kept_cases(current)
     counts = classes.count_classes(kept)

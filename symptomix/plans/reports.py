@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from symptomix.functions.frames import round_doubles, write_parquet
 from symptomix.operators import audits, catalog, classes, cleaning, features, profiles, sketches
+from symptomix.plans import checks
 from symptomix.plans import prepare as prep
 from symptomix.session import new_run_dir
 from symptomix.sources.tables import (CASE_SHEET, DISEASE_CATALOG, SHEET_LINES, SYMPTOM_CATALOG, read_table,
@@ -42,8 +43,14 @@ def feature_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_incomplete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current, labelled cases whose every feature is a 0/1 flag, with their count of 1s."""
-    return _kept(spark, tables_dir).select("case_id", "diagnosis", "n_present")
+    """Current, labelled cases whose every feature is a 0/1 flag, with their count of 1s.
+
+    The dropped current cases are written with their reason beside the result.
+    """
+    sheet, layout = _sheet(spark, tables_dir)
+    current = write_parquet(cleaning.current_cases(sheet, layout), new_run_dir(spark, "current_cases"))
+    write_parquet(cleaning.dropped_cases(current), new_run_dir(spark, "dropped_cases"))
+    return cleaning.kept_cases(current).select("case_id", "diagnosis", "n_present")
 
 
 def upsert_case_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,15 +131,15 @@ def _symptoms(spark: SparkSession, tables_dir: str) -> DataFrame:
 def match_labels_to_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct raw diagnosis text with its catalog disease (null when none matches)."""
     sheet, _ = _sheet(spark, tables_dir)
-    return catalog.label_mapping(sheet, _catalog(spark, tables_dir))
+    return checks.write_label_mapping(sheet, _catalog(spark, tables_dir), new_run_dir(spark, "label_mapping"))
 
 
 def validate_case_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label status and null/invalid cell counts of every distinct delivery."""
-    sheet, layout = _sheet(spark, tables_dir)
-    out = audits.validate_rows(sheet, layout, _catalog(spark, tables_dir))
-    return out.select("case_id", "received_at", "label_status", "n_null_cells", "n_invalid_cells",
-                      "copy_consistent", "is_valid")
+    sheet, _ = _sheet(spark, tables_dir)
+    routed = checks.validate_and_route(sheet, _catalog(spark, tables_dir), new_run_dir(spark, "validated"))
+    return routed.checks.select("case_id", "received_at", "label_status", "n_null_cells", "n_invalid_cells",
+                                "copy_consistent", "is_valid")
 
 
 def feature_cell_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,7 +157,7 @@ def identical_symptom_columns(spark: SparkSession, tables_dir: str) -> DataFrame
 def check_sheet_against_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sheet's symptom columns against the symptom catalog."""
     sheet, _ = _sheet(spark, tables_dir)
-    return catalog.check_columns(catalog.sheet_columns(spark, sheet.schema), _symptoms(spark, tables_dir))
+    return checks.check_against_catalog(sheet, _symptoms(spark, tables_dir))
 
 
 def exact_duplicate_cases(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,3 +28,21 @@ CASES = [
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql_on_odd_rows(spark, odd, name, sql):
     assert_same(rows_of(getattr(R, name)(spark, odd)), duck(odd, sql))
+
+
+def test_validation_routes_every_delivery(spark, odd, tmp_path):
+    from symptomix.plans.checks import validate_and_route
+    sheet = spark.read.parquet(f"{odd}/case_sheet.parquet")
+    cat = spark.read.parquet(f"{odd}/disease_catalog.parquet")
+    routed = validate_and_route(sheet, cat, str(tmp_path / "v"))
+    n = routed.checks.count()
+    assert routed.valid.count() + routed.quarantine.count() == n
+    assert routed.quarantine.filter("size(reasons) = 0").count() == 0
+
+
+def test_missing_catalog_symptom_fails(spark, odd):
+    from symptomix.plans.checks import MissingSymptomColumns, check_against_catalog
+    sheet = spark.read.parquet(f"{odd}/case_sheet.parquet").drop("knee_pain")
+    cat = spark.read.parquet(f"{odd}/symptom_catalog.parquet")
+    with pytest.raises(MissingSymptomColumns):
+        check_against_catalog(sheet, cat)
