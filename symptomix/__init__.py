@@ -18,4 +18,13 @@ Sub-packages:
 * ``streaming`` -- Structured Streaming jobs over arriving sheets
 """
 
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run in Python workers (label normalisation, per-task NumPy counts,
+# streaming state) are shipped by value, so executors need PySpark, NumPy and
+# pandas but not this package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+
 __all__ = ["sources", "functions", "operators", "plans", "streaming"]
