@@ -69,8 +69,9 @@ def merge_case_versions(current: DataFrame | None, stored: DataFrame | None,
     ``add_copies=True`` so copies split across micro-batches add up.
     """
     cols = [c for c in columns if c not in (KEY, ARRIVAL)]
-    batch = deliveries(incoming, cols)
-    batch_counts = batch.select(KEY, ARRIVAL, "copies")
+    # Copies are counted on the narrow key columns; the wide rows are shuffled once,
+    # by the latest-version aggregation below (copies are identical, so any one wins).
+    batch_counts = deliveries(incoming.select(KEY, ARRIVAL))
     if stored is None:
         merged_counts = batch_counts
     elif add_copies:
@@ -79,7 +80,7 @@ def merge_case_versions(current: DataFrame | None, stored: DataFrame | None,
     else:
         merged_counts = (stored.join(batch_counts, [KEY, ARRIVAL], "left_anti")
                                .unionByName(batch_counts))
-    candidates = batch.select(KEY, ARRIVAL, *cols)
+    candidates = incoming.select(KEY, ARRIVAL, *cols)
     if current is not None:
         candidates = current.select(KEY, ARRIVAL, *cols).unionByName(candidates)
     latest = latest_by_case(candidates)
