@@ -299,3 +299,25 @@ labelled AS (
 SELECT l.case_id, l.received_at, l.label_status, c.n_null_cells, c.n_invalid_cells, l.copy_consistent,
        (l.label_status = 'known' AND c.n_null_cells = 0 AND c.n_invalid_cells = 0) AS is_valid
 FROM labelled l JOIN counts c USING (case_id, received_at)""").replace("WS", _WS)
+
+NAIVE_BAYES_PARAMETERS = ("WITH " + KEPT_CASES + """,
+feat AS (
+  SELECT column_name AS symptom, (row_number() OVER (ORDER BY ordinal_position) - 1)::INTEGER AS feature_index
+  FROM information_schema.columns
+  WHERE table_name = 'case_sheet' AND column_name <> 'hand_redness_1'
+    AND ordinal_position > (SELECT ordinal_position FROM information_schema.columns
+                            WHERE table_name = 'case_sheet' AND column_name = 'received_at')
+),
+train AS (SELECT case_id, class_id, diagnosis FROM model_rows WHERE split = 'train'),
+tot AS (SELECT count(*) AS n_all, count(DISTINCT class_id) AS k, (SELECT count(*) FROM feat) AS d FROM train),
+per_class AS (SELECT class_id, diagnosis, count(*) AS n_c FROM train GROUP BY class_id, diagnosis),
+s AS (
+  SELECT t.class_id, c.symptom, sum((TRY_CAST(trim(c.cell, WS) AS DOUBLE) = 1)::INTEGER) AS s_cj
+  FROM train t JOIN cells c USING (case_id) GROUP BY t.class_id, c.symptom
+),
+sc AS (SELECT class_id, sum(s_cj) AS s_c FROM s GROUP BY class_id)
+SELECT p.class_id, p.diagnosis, f.feature_index, f.symptom AS feature_name,
+       round(ln((p.n_c + 1) / (tot.n_all + tot.k)), 6) AS log_prior,
+       round(ln((s.s_cj + 1) / (sc.s_c + tot.d)), 6) AS log_theta
+FROM per_class p CROSS JOIN tot JOIN s USING (class_id) JOIN sc USING (class_id)
+JOIN feat f ON f.symptom = s.symptom""").replace("WS", _WS)

@@ -135,3 +135,10 @@ def test_chi_square_closed_form(spark):
     # Feature a: each class has 10 zeros and 10 ones -> independent of the class.
     assert got["a"]["chi_square"] == pytest.approx(0.0) and got["a"]["dof"] == 2
     assert got["a"]["p_value"] == pytest.approx(math.exp(-got["a"]["chi_square"] / 2))
+
+
+def test_naive_bayes_parameters_match_sql(spark, sf001):
+    from conftest import assert_same, duck, rows_of
+    from symptomix.plans import expected_sql as X
+    from symptomix.plans import model_reports as M
+    assert_same(rows_of(M.naive_bayes_parameters(spark, sf001)), duck(sf001, X.NAIVE_BAYES_PARAMETERS))
