@@ -321,3 +321,89 @@ SELECT p.class_id, p.diagnosis, f.feature_index, f.symptom AS feature_name,
        round(ln((s.s_cj + 1) / (sc.s_c + tot.d)), 6) AS log_theta
 FROM per_class p CROSS JOIN tot JOIN s USING (class_id) JOIN sc USING (class_id)
 JOIN feat f ON f.symptom = s.symptom""").replace("WS", _WS)
+
+# Naive Bayes test-row predictions from the model formulas, as CTEs ending in `preds`.
+_NB_PREDICTIONS = (KEPT_CASES + """,
+train AS (SELECT case_id, class_id FROM model_rows WHERE split = 'train'),
+test AS (SELECT case_id, class_id, diagnosis FROM model_rows WHERE split = 'test'),
+tot AS (SELECT count(*) AS n_all, count(DISTINCT class_id) AS k,
+               (SELECT count(DISTINCT symptom) FROM cells) AS d FROM train),
+per_class AS (SELECT class_id, count(*) AS n_c FROM train GROUP BY class_id),
+s AS (
+  SELECT t.class_id, c.symptom, sum((TRY_CAST(trim(c.cell, WS) AS DOUBLE) = 1)::INTEGER) AS s_cj
+  FROM train t JOIN cells c USING (case_id) GROUP BY t.class_id, c.symptom
+),
+sc AS (SELECT class_id, sum(s_cj) AS s_c FROM s GROUP BY class_id),
+params AS (
+  SELECT s.class_id, s.symptom, ln((p.n_c + 1) / (tot.n_all + tot.k)) AS log_prior,
+         ln((s.s_cj + 1) / (sc.s_c + tot.d)) AS log_theta
+  FROM s JOIN per_class p USING (class_id) JOIN sc USING (class_id) CROSS JOIN tot
+),
+scores AS (
+  SELECT t.case_id, p.class_id,
+         any_value(p.log_prior) + sum((TRY_CAST(trim(c.cell, WS) AS DOUBLE) = 1)::INTEGER * p.log_theta) AS score
+  FROM test t JOIN cells c USING (case_id) JOIN params p ON p.symptom = c.symptom
+  GROUP BY t.case_id, p.class_id
+),
+topped AS (SELECT *, max(score) OVER (PARTITION BY case_id) AS top FROM scores),
+best AS (
+  SELECT case_id, class_id AS predicted_class_id, score, top,
+         row_number() OVER (PARTITION BY case_id ORDER BY score DESC, class_id) AS r,
+         sum(exp(score - top)) OVER (PARTITION BY case_id) AS z
+  FROM topped
+),
+names AS (SELECT (rank - 1)::DOUBLE AS class_id, diagnosis FROM top10),
+preds AS (
+  SELECT t.case_id, t.class_id, t.diagnosis, b.predicted_class_id, n.diagnosis AS predicted_diagnosis,
+         exp(b.score - b.top) / b.z AS probability
+  FROM test t JOIN best b ON b.case_id = t.case_id AND b.r = 1
+  JOIN names n ON n.class_id = b.predicted_class_id
+),
+figures AS (
+  SELECT names.class_id, names.diagnosis,
+         count(preds.case_id) AS support,
+         (SELECT count(*) FROM preds p2 WHERE p2.predicted_class_id = names.class_id) AS n_predicted,
+         count(preds.case_id) FILTER (WHERE preds.predicted_class_id = names.class_id) AS tp
+  FROM names LEFT JOIN preds ON preds.class_id = names.class_id
+  GROUP BY names.class_id, names.diagnosis
+)""").replace("WS", _WS)
+
+NAIVE_BAYES_PREDICTIONS = "WITH " + _NB_PREDICTIONS + """
+SELECT case_id, class_id, diagnosis, predicted_class_id, predicted_diagnosis,
+       round(probability, 6) AS probability FROM preds"""
+
+CONFUSION_MATRIX = "WITH " + _NB_PREDICTIONS + """
+SELECT names.class_id, names.diagnosis,
+""" + ",\n".join(f"       count(preds.case_id) FILTER (WHERE preds.predicted_class_id = {i})::BIGINT AS pred_{i}"
+                 for i in range(10)) + """
+FROM names LEFT JOIN preds ON preds.class_id = names.class_id
+GROUP BY names.class_id, names.diagnosis"""
+
+PER_CLASS_METRICS = "WITH " + _NB_PREDICTIONS + """
+SELECT class_id, diagnosis, support::BIGINT AS support, n_predicted::BIGINT AS n_predicted, tp::BIGINT AS tp,
+       round(CASE WHEN n_predicted = 0 THEN 0 ELSE tp / n_predicted END, 6) AS precision,
+       round(CASE WHEN support = 0 THEN NULL ELSE tp / support END, 6) AS recall,
+       round(CASE WHEN support = 0 THEN NULL WHEN tp = 0 THEN 0
+                  ELSE 2 * (tp / n_predicted) * (tp / support) / ((tp / n_predicted) + (tp / support)) END, 6) AS f1
+FROM figures"""
+
+NAIVE_BAYES_DISEASE_JOB = "WITH " + _NB_PREDICTIONS + """,
+w AS (
+  SELECT sum(support) AS n, sum(tp) AS tp,
+         sum(CASE WHEN n_predicted = 0 THEN 0 ELSE support * tp / n_predicted END) AS wp,
+         sum(CASE WHEN tp = 0 THEN 0 ELSE support * 2 * (tp / n_predicted) * (tp / support)
+                  / ((tp / n_predicted) + (tp / support)) END) AS wf
+  FROM figures
+),
+auc AS (
+  SELECT (SELECT sum(CASE WHEN a.predicted_class_id > b.predicted_class_id THEN 1.0
+                          WHEN a.predicted_class_id = b.predicted_class_id THEN 0.5 ELSE 0 END)
+          FROM preds a JOIN preds b ON a.class_id <> 0 AND b.class_id = 0) AS wins,
+         count(*) FILTER (WHERE class_id <> 0) * count(*) FILTER (WHERE class_id = 0) AS pairs
+  FROM preds
+)
+SELECT 'naive_bayes' AS model, (SELECT count(*) FROM train)::BIGINT AS n_train, w.n::BIGINT AS n_test,
+       round(w.tp / w.n, 6) AS accuracy, round(w.wp / w.n, 6) AS weighted_precision,
+       round(w.tp / w.n, 6) AS weighted_recall, round(w.wf / w.n, 6) AS weighted_f1,
+       round(CASE WHEN auc.pairs > 0 THEN auc.wins / auc.pairs END, 6) AS roc_auc
+FROM w, auc"""
