@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from symptomix.plans import intake
 from symptomix.plans import reports as R
 from symptomix.sources import intake_csv as csv
@@ -18,7 +16,7 @@ def _lines(spark, rows):
 def test_line_status_rules(spark):
     # Made-up intake lines covering each rule.
     rows = [
-        ("f1", 1, "﻿" + HEADER),
+        ("f1", 1, "\ufeff" + HEADER),
         ("f1", 2, '"flu, severe",0,1,0'),
         ("f1", 3, "cold,0, 1,1\r"),
         ("f1", 4, ""),
@@ -85,4 +83,3 @@ def test_reads_real_files(spark, tmp_path):
     lines = csv.read_intake_files(spark, str(folder)).orderBy("line_no").collect()
     assert [r["line_no"] for r in lines] == [1, 2, 3, 4]
     assert lines[2]["line"] == "" and lines[3]["line"] == "cold,1,1,1"
-    assert F is not None
