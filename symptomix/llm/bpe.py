@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
-from itertools import chain
+from array import array
 
 import ahocorasick
 import numpy as np
@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 WORD_END = "</w>"
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"  # Unicode's White_Space
 PIECES = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{WHITE}\p{{L}}\p{{N}}]+")
-CHUNKS = regex.compile(rf"[^{WHITE}]+")
-CACHED_CHUNKS = 300_000
+CACHED_WORDS = 200_000
+CACHED_PAIRS = 500_000
 NEVER = 1 << 60
 
 
@@ -41,98 +41,110 @@ def byte_letters() -> list[str]:
 
 
 class Encoder:
-    """The lookup tables of one vocabulary, and the chunks of text met so far."""
+    """The lookup tables of one vocabulary, and the words met so far."""
 
     def __init__(self, vocabulary: dict):
         model = vocabulary["model"]
-        self.ids: dict[str, int] = model["vocab"]
-        self.tokens = {i: t for t, i in self.ids.items()} | {t["id"]: t["content"] for t in vocabulary["added_tokens"]}
+        ids: dict[str, int] = model["vocab"]
         self.special = {t["content"]: t["id"] for t in vocabulary["added_tokens"]}
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.letters = byte_letters()
-        self.rank, parts = {}, {}
+        self.tokens = [""] * (1 + max(*ids.values(), *self.special.values()))
+        for token, i in (ids | self.special).items():
+            self.tokens[i] = token
+        self.letters = dict(enumerate(byte_letters()))
+        self.rank: dict[tuple[int, int], int] = {}
+        parts: dict[int, tuple[int, int, int]] = {}
         for k, merge in enumerate(model["merges"]):
-            a, b = merge if isinstance(merge, list) else merge.split(" ")
-            self.rank[a, b] = k
-            parts.setdefault(a + b, (k, a, b))
-        self.left = {t: self.edge(t, parts, 1) for t in self.ids}
-        self.right = {t: self.edge(t, parts, 2) for t in self.ids}
+            first, second = merge if isinstance(merge, list) else merge.split(" ")
+            self.rank[ids[first], ids[second]] = k
+            parts.setdefault(ids[first + second], (k, ids[first], ids[second]))
+        self.left = [edge(i, parts, 1) for i in range(len(self.tokens))]
+        self.right = [edge(i, parts, 2) for i in range(len(self.tokens))]
         self.automaton = ahocorasick.Automaton()
-        for token in self.ids:
+        for token, i in ids.items():
             # The mark of a word's end becomes one character, so that positions stay simple.
             ended = token.endswith(WORD_END) and token != WORD_END
             written = token.removesuffix(WORD_END) + "\n" if ended else token
-            if token in parts or len(written) == 1 + ended:
-                self.automaton.add_word(written, (len(written), token))
+            if i in parts or len(written) == 1 + ended:
+                self.automaton.add_word(written, (len(written), i))
         self.automaton.make_automaton()
-        self.fits: dict[tuple[str, str], bool] = {}
-        self.chunks: dict[str, tuple[int, ...]] = {}
-
-    @staticmethod
-    def edge(token: str, parts: dict, side: int) -> list[tuple[str, int]]:
-        """The symbols at one edge of a token while it is merged, each with the merge that ends it."""
-        found = [(token, NEVER)]
-        while token in parts:
-            found.append((parts[token][side], parts[token][0]))
-            token = parts[token][side]
-        return found
+        self.fits: dict[int, bool] = {}
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
-    def compatible(self, a: str, b: str) -> bool:
-        """Would merging leave ``a`` and ``b`` side by side?
+    def compatible(self, a: int, b: int) -> bool:
+        """Would merging leave tokens ``a`` and ``b`` side by side?
 
         Not if some merge joins a symbol at the end of ``a`` with one at the start of ``b``
         while both are there.  Equal merges are done from left to right, so one inside ``a``
         comes before it and one inside ``b`` after it.
         """
-        known = self.fits.get((a, b))
-        if known is None:
-            known = self.fits[a, b] = not any(
-                (r := self.rank.get((x, y), NEVER)) < x_ends and r <= y_ends and r < NEVER
-                for x, x_ends in self.right[a] for y, y_ends in self.left[b])
-        return known
-
-    def word(self, piece: str) -> list[int]:
-        """Token ids of one lower-cased word."""
-        text = "".join([self.letters[b] for b in piece.encode()]) + "\n"
-        last: list[tuple[int, str] | None] = [None] * (len(text) + 1)
-        for end, (size, token) in self.automaton.iter(text):
-            start = end + 1 - size
-            if last[end + 1] is None and (start == 0 or last[start] and self.compatible(last[start][1], token)):
-                last[end + 1] = size, token
-        found, at = [], len(text)
-        while at:
-            size, token = last[at]
-            found.append(self.ids[token])
-            at -= size
-        return found[::-1]
-
-    def chunk(self, text: str) -> tuple[int, ...]:
-        """Token ids of a run of text without white space, remembered for its next occurrence."""
-        ids: list[int] = []
-        for part in self.specials.split(text) if self.specials else [text]:
-            if part in self.special:
-                ids.append(self.special[part])
-            else:
-                plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                for piece in PIECES.findall(plain):
-                    ids += self.word(piece)
-        if len(self.chunks) >= CACHED_CHUNKS:
-            self.chunks.clear()
-            self.fits.clear()
-        if len(text) < 100:
-            self.chunks[text] = tuple(ids)
-        return tuple(ids)
+        for x, x_ends in self.right[a]:
+            for y, y_ends in self.left[b]:
+                joined = self.rank.get((x, y))
+                if joined is not None and joined < x_ends and joined <= y_ends:
+                    return False
+        return True
+
+    def word(self, piece: str) -> bytes:
+        """Token ids of one lower-cased word, as 32-bit numbers; remembered for its next occurrence."""
+        found = self.older.get(piece)
+        if found is None:
+            text = (piece if piece.isascii() and piece.isprintable() else piece.encode().decode("latin-1").translate(self.letters)) + "\n"
+            # By end of prefix: the last token and where it starts.  The empty prefix has no token.
+            last, starts, fits, width = [-1] * (len(text) + 1), [0] * (len(text) + 1), self.fits, len(self.tokens)
+            for end, (size, token) in self.automaton.iter(text):
+                end += 1
+                if last[end] >= 0:
+                    continue
+                if start := end - size:
+                    before = last[start]
+                    if before < 0:
+                        continue
+                    pair = before * width + token
+                    fit = fits.get(pair)
+                    if fit is None:
+                        fit = fits[pair] = self.compatible(before, token)
+                    if not fit:
+                        continue
+                last[end], starts[end] = token, start
+            ids, at = [], len(text)
+            while at:
+                ids.append(last[at])
+                at = starts[at]
+            found = array("i", ids[::-1]).tobytes()
+        if len(piece) < 100:
+            if len(self.recent) >= CACHED_WORDS:  # words not met for long are forgotten
+                self.recent, self.older = {}, self.recent
+            if len(self.fits) >= CACHED_PAIRS:
+                self.fits = {}
+            self.recent[piece] = found
+        return found
 
     def encode(self, text: str) -> np.ndarray:
-        known, found = self.chunks.get, []
-        for c in CHUNKS.findall(text) if regex.search(r"[\x1c-\x1f]", text) else text.split():
-            found.append(known(c) or self.chunk(c))
-        return np.fromiter(chain.from_iterable(found), np.int32)
+        found: list[bytes] = []
+        for part in self.specials.split(text) if self.specials and "<" in text else [text]:
+            if part in self.special:
+                found.append(array("i", [self.special[part]]).tobytes())
+                continue
+            pieces = PIECES.findall(unicodedata.normalize("NFC", part).replace("Σ", "σ").lower())
+            known = list(map(self.recent.get, pieces))
+            found += [self.word(p) if k is None else k for k, p in zip(known, pieces)] if None in known else known
+        return np.frombuffer(b"".join(found), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         return " ".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
+def edge(token: int, parts: dict, side: int) -> list[tuple[int, int]]:
+    """The symbols at one edge of a token while it is merged, each with the merge that ends it."""
+    found = [(token, NEVER)]
+    while token in parts:
+        found.append((parts[token][side], parts[token][0]))
+        token = parts[token][side]
+    return found
+
+
 class Tokenizer:
     """Column functions that encode and decode with one vocabulary file."""
 
