@@ -16,13 +16,14 @@ import json
 import os
 import unicodedata
 from array import array
+from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
 import pandas as pd
 import regex
 from pyspark import Broadcast
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WORD_END = "</w>"
@@ -30,6 +31,7 @@ WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"  # Un
 PIECES = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{WHITE}\p{{L}}\p{{N}}]+")
 CACHED_WORDS = 200_000
 CACHED_PAIRS = 500_000
+SLICE = 256  # documents
 NEVER = 1 << 60
 
 
@@ -173,6 +175,20 @@ class Tokenizer:
 
         return F.pandas_udf(run, "string")(ids)
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """Every document encoded and decoded again: doc_id, ids, decoded.  Null texts have no ids."""
+        vocabulary = self.vocabulary
+
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            encoder = encoder_of(vocabulary)
+            for batch in batches:
+                for at in range(0, len(batch), SLICE):  # ids take more room than texts, so hand them over in small lots
+                    part = batch.iloc[at:at + SLICE]
+                    ids = [encoder.encode(t or "") for t in part["text"]]
+                    yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "ids": ids, "decoded": [encoder.decode(i) for i in ids]})
+
+        return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, ids array<int>, decoded string")
+
 
 def encoder_of(vocabulary: Broadcast) -> Encoder:
     """The encoder of this worker process: built once, kept beside the broadcast vocabulary."""

@@ -73,11 +73,9 @@ def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document to token ids and decode it again; return both as digests."""
-    tokenizer = Tokenizer(spark)
-    rows = table(spark, tables_dir, "documents").select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
-    return rows.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                       F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-                       F.sha2(tokenizer.decode(F.col("ids")), 256).alias("decoded_sha256"))
+    return Tokenizer(spark).round_trip(table(spark, tables_dir, "documents")).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,6 +24,8 @@ def test_same_ids_and_text_as_library(spark, docs, documents, library, name):
         ids = library.encode(r["text"] or "", add_special_tokens=False).ids
         assert r["ids"] == ids
         assert r["decoded"] == library.decode(ids, skip_special_tokens=False)
+    whole = tokenizer.round_trip(docs).select("ids", "decoded").collect()
+    assert sorted(map(tuple, whole)) == sorted((r["ids"], r["decoded"]) for r in rows)
 
 
 def test_random_characters(library):
