@@ -53,6 +53,6 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay, one row each, with all their columns."""
+    """The documents that stay, one row each, with all their columns.  Rows without a doc_id go."""
     kept = winners(docs).select(F.col("keep_id").alias("doc_id"))
     return docs.join(kept, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])

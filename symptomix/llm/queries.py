@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from symptomix.functions.frames import write_parquet
 from symptomix.llm.bpe import Tokenizer
 from symptomix.llm.exact_dedup import duplicate_groups
 from symptomix.llm.language_id import fit, language_of
@@ -51,15 +52,21 @@ def word_count(text: Column) -> Column:
 
 
 def with_mix(docs: DataFrame) -> DataFrame:
-    """Documents with ``copies`` in a training mix that prefers curated sources to the crawl."""
-    total = docs.agg(F.sum("n_tokens")).first()[0] or 0
+    """How often each document occurs in a training mix that prefers curated sources to the crawl.
+
+    Columns: doc_id, lang, source, n_tokens, domain, copies.  Words are counted once, and the
+    counts are written to the shared folder, since every level of the tree needs them.
+    """
+    counts = write_parquet(docs.select("doc_id", "lang", "source", word_count(F.col("text")).alias("n_tokens")),
+                           new_run_dir(docs.sparkSession, "token_counts"))
+    total = counts.agg(F.sum("n_tokens")).first()[0] or 0
     domain = F.when(F.col("source") == CRAWL, "crawl").otherwise("curated")
-    return mix(docs.withColumn("domain", domain), LEVELS, WEIGHTS, budget=MIX_TOKENS * total)
+    return mix(counts.withColumn("domain", domain), LEVELS, WEIGHTS, budget=MIX_TOKENS * total)
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each document occurs in a mix of 80 % of the corpus's size, 70 % of it curated."""
-    return with_mix(table(spark, tables_dir, "documents").select("doc_id", "lang", "source", word_count(F.col("text")).alias("n_tokens")))
+    return with_mix(table(spark, tables_dir, "documents"))
 
 
 def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
