@@ -43,8 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, ready for training."""
-    ids = Tokenizer(spark).encode(F.col("text"))
-    return docs.select("doc_id", "lang", "source", ids.alias("ids")).withColumn("n_tokens", F.size("ids"))
+    return Tokenizer(spark).encode(docs, ["doc_id", "lang", "source"]).withColumn("n_tokens", F.size("ids"))
 
 
 STAGES = [

@@ -155,16 +155,6 @@ class Tokenizer:
         with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
             self.vocabulary = spark.sparkContext.broadcast(json.load(f))
 
-    def encode(self, text: Column) -> Column:
-        """Token ids as array<int>; a null text has none."""
-        vocabulary = self.vocabulary
-
-        def run(texts: pd.Series) -> pd.Series:
-            encoder = encoder_of(vocabulary)
-            return pd.Series([encoder.encode(t or "") for t in texts], dtype=object)
-
-        return F.pandas_udf(run, "array<int>")(text)
-
     def decode(self, ids: Column) -> Column:
         """The tokens of the ids, joined by one space."""
         vocabulary = self.vocabulary
@@ -175,19 +165,24 @@ class Tokenizer:
 
         return F.pandas_udf(run, "string")(ids)
 
-    def round_trip(self, docs: DataFrame) -> DataFrame:
-        """Every document encoded and decoded again: doc_id, ids, decoded.  Null texts have no ids."""
-        vocabulary = self.vocabulary
+    def encode(self, docs: DataFrame, keep: list[str], decoded: bool = False) -> DataFrame:
+        """The columns ``keep`` of every document and its token ``ids``, which are none for a null text.
+
+        With ``decoded`` there is one more column, the text that the ids decode to.
+        """
+        vocabulary, kept = self.vocabulary, docs.select(*keep).schema
+        schema = kept.add("ids", "array<int>").add("decoded", "string") if decoded else kept.add("ids", "array<int>")
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             encoder = encoder_of(vocabulary)
             for batch in batches:
                 for at in range(0, len(batch), SLICE):  # ids take more room than texts, so hand them over in small lots
                     part = batch.iloc[at:at + SLICE]
-                    ids = [encoder.encode(t or "") for t in part["text"]]
-                    yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "ids": ids, "decoded": [encoder.decode(i) for i in ids]})
+                    ids = [encoder.encode(t or "") for t in part.iloc[:, -1]]
+                    rows = part.iloc[:, :-1].assign(ids=ids)
+                    yield rows.assign(decoded=[encoder.decode(i) for i in ids]) if decoded else rows
 
-        return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, ids array<int>, decoded string")
+        return docs.select(*keep, F.col("text").alias("text to encode")).mapInPandas(run, schema)
 
 
 def encoder_of(vocabulary: Broadcast) -> Encoder:

@@ -80,7 +80,7 @@ def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document to token ids and decode it again; return both as digests."""
-    return Tokenizer(spark).round_trip(table(spark, tables_dir, "documents")).select(
+    return Tokenizer(spark).encode(table(spark, tables_dir, "documents"), ["doc_id"], decoded=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -19,13 +19,13 @@ def library():
 def test_same_ids_and_text_as_library(spark, docs, documents, library, name):
     docs = docs if name == "made up" else documents[name]
     tokenizer = Tokenizer(spark)
-    rows = docs.select("text", tokenizer.encode(F.col("text")).alias("ids")).select("text", "ids", tokenizer.decode(F.col("ids")).alias("decoded")).collect()
+    rows = tokenizer.encode(docs, ["text"], decoded=True).withColumn("again", tokenizer.decode(F.col("ids"))).collect()
+    assert len(rows) == docs.count()
     for r in rows:
         ids = library.encode(r["text"] or "", add_special_tokens=False).ids
         assert r["ids"] == ids
         assert r["decoded"] == library.decode(ids, skip_special_tokens=False)
-    whole = tokenizer.round_trip(docs).select("ids", "decoded").collect()
-    assert sorted(map(tuple, whole)) == sorted((r["ids"], r["decoded"]) for r in rows)
+        assert r["again"] == r["decoded"]
 
 
 def test_random_characters(library):
