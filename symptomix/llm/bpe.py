@@ -25,6 +25,7 @@ import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 WORD_END = "</w>"
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"  # Unicode's White_Space
@@ -171,7 +172,9 @@ class Tokenizer:
         With ``decoded`` there is one more column, the text that the ids decode to.
         """
         vocabulary, kept = self.vocabulary, docs.select(*keep).schema
-        schema = kept.add("ids", "array<int>").add("decoded", "string") if decoded else kept.add("ids", "array<int>")
+        schema = kept.add("ids", ArrayType(IntegerType()))
+        if decoded:
+            schema = schema.add("decoded", StringType())
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             encoder = encoder_of(vocabulary)
