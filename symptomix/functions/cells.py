@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # ASCII white space removed around text cells and labels.
 WHITESPACE = " \t\n\r\f\v"
 
+# A plain decimal number.  Casts alone would also read '1d', '1f' and '0x1p0' as 1.
+NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
 # Cell codes packed into a case's ``codes`` array.
 ZERO, ONE, NULL_CELL, INVALID_CELL = 0, 1, 2, 3
 
@@ -30,7 +33,8 @@ def cell_number(name: str, is_text: bool) -> Column:
     denotes, or null when it denotes none ('yes', 'n/a', '').
     """
     if is_text:
-        return trim_ws(name).try_cast("double")
+        text = trim_ws(name)
+        return F.when(text.rlike(NUMBER), text.try_cast("double"))
     return F.col(name).cast("double")
 
 
@@ -50,7 +54,8 @@ def cell_number_sql(name: str, is_text: bool) -> str:
     """SQL text of :func:`cell_number`."""
     q = "`" + name.replace("`", "``") + "`"
     if is_text:
-        return f"try_cast(btrim({q}, {_WS_SQL}) as double)"
+        text = f"btrim({q}, {_WS_SQL})"
+        return f"CASE WHEN {text} RLIKE '{NUMBER}' THEN try_cast({text} as double) END"
     return f"cast({q} as double)"
 
 

@@ -1,27 +1,14 @@
-"""Small DataFrame helpers: sized broadcasts, instants, rounding, reading back."""
+"""Small DataFrame helpers: instants and reading back."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
-
-# Largest row count joined by broadcast when a side's size is only known at run time.
-BROADCAST_ROW_LIMIT = 2_000_000
 
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it; larger sides stay shuffle joins.
-
-    Use on derived tables (dictionaries, text mappings) whose size is not fixed.
-    The count runs a job, so pass a frame that is cheap to recompute or persisted.
-    """
-    return F.broadcast(df) if df.count() <= limit else df
-
-
 def utc_day(ts: Column | str) -> Column:
     """UTC calendar day of a timestamp, whatever the session time zone."""
     c = F.col(ts) if isinstance(ts, str) else ts
@@ -35,14 +22,6 @@ def hours_between(later: Column | str, earlier: Column | str) -> Column:
     return (F.unix_micros(a) - F.unix_micros(b)) / F.lit(float(MICROS_PER_HOUR))
 
 
-def round_doubles(df: DataFrame, digits: int = 6) -> DataFrame:
-    """Round every double column, for reports that must read the same on any engine."""
-    return df.select(*[
-        F.round(F.col(f.name), digits).alias(f.name)
-        if isinstance(f.dataType, (DoubleType, FloatType)) else F.col(f.name)
-        for f in df.schema.fields])
-
-
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to the new folder ``path`` and read it back.
 

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from symptomix.functions.frames import broadcast_if_small
 from symptomix.operators.ordering import rank_with_totals
 
 LABEL = "diagnosis"
@@ -30,9 +29,12 @@ def rank_classes(counts: DataFrame, label: str = LABEL) -> DataFrame:
 
 
 def top_classes(counts: DataFrame, k: int = 10, label: str = LABEL) -> DataFrame:
-    """The ``k`` largest classes (all when fewer), ranked 1..k; planned as a top-k, not a sort."""
+    """The ``k`` largest classes (all when fewer), ranked 1..k; planned as a top-k, not a sort.
+
+    Only these ``k`` rows reach the window that numbers them.
+    """
     top = counts.orderBy(*class_order(label)).limit(k)
-    return rank_with_totals(top, class_order(label), partitions=1).select(label, "n", "rank")
+    return top.select(label, "n", F.row_number().over(Window.orderBy(*class_order(label))).alias("rank"))
 
 
 def class_dictionary(ranked: DataFrame, label: str = LABEL) -> DataFrame:
@@ -45,8 +47,7 @@ def with_class_ids(rows: DataFrame, dictionary: DataFrame, label: str = LABEL,
     """Attach ``class_id`` to rows of dictionary classes; rows of other classes drop out.
 
     A top-k dictionary has at most k rows and is broadcast as is; a dictionary of all
-    classes (``bounded=False``) is counted first and broadcast only when small.
+    classes (``bounded=False``) is joined as adaptive execution sees fit.
     """
     lookup = dictionary.select(label, "class_id")
-    lookup = F.broadcast(lookup) if bounded else broadcast_if_small(lookup)
-    return rows.join(lookup, label)
+    return rows.join(F.broadcast(lookup) if bounded else lookup, label)

@@ -78,7 +78,7 @@ def auc_from_counts(counts: DataFrame, group: tuple[str, ...]) -> DataFrame:
                                      F.max("total_pos").alias("n_pos"),
                                      F.max("total_neg").alias("n_neg"))
     auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
-                 F.col("_area") / (F.col("n_pos") * F.col("n_neg")))
+                 F.col("_area") / (F.col("n_pos").cast("double") * F.col("n_neg")))
     return out.select(*group, F.col("n_pos").cast("long").alias("n_pos"),
                       F.col("n_neg").cast("long").alias("n_neg"), auc.cast("double").alias("auc"))
 

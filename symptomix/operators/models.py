@@ -44,7 +44,7 @@ class LogisticSettings:
     tol: float = 1e-6
 
 
-# The project's original regularisation, which can shrink every coefficient to zero.
+# Strong regularisation, which can shrink every coefficient to zero.
 PROJECT_LOGISTIC = LogisticSettings()
 # A weak penalty that keeps the model informative.
 TUNED_LOGISTIC = LogisticSettings(reg_param=0.01, elastic_net_param=0.8, max_iter=50, tol=1e-6)

@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from symptomix.functions.frames import write_parquet
+from symptomix.session import new_run_dir
+
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
@@ -27,8 +30,10 @@ def rank_with_totals(df: DataFrame, order: list[Column], sums: tuple[str, ...] =
     every group value.  Running totals include the current row.
     """
     group_cols = [F.col(g) for g in group]
-    ranged = (df.repartitionByRange(_partitions(df, partitions), *group_cols, *order)
-                .withColumn("_range", F.spark_partition_id()))
+    # Written once: ranks and offsets must see the same ranges, and each run samples its own.
+    ranged = write_parquet(df.repartitionByRange(_partitions(df, partitions), *group_cols, *order)
+                             .withColumn("_range", F.spark_partition_id()),
+                           new_run_dir(df.sparkSession, "ranges"))
     local = Window.partitionBy("_range", *group_cols).orderBy(*order)
     cumulative = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = ranged.withColumn("_local_rank", F.row_number().over(local))

@@ -78,7 +78,7 @@ def prepare_csv_rows(intake: IntakeRun, output_dir: str, k: int = 10, seed: int
 
 def naive_bayes_csv_job(lines: DataFrame, output_dir: str, k: int = 10, seed: int | str = 1234,
                         train_percent: int = 80, settings=None) -> ModelRun:
-    """The original flow on raw CSV: read with header, clean, trim, split, train, report."""
+    """From raw CSV lines to metrics: read with header, clean, trim, split, train, report."""
     from symptomix.operators.models import NaiveBayesSettings
     intake = ingest(lines, f"{output_dir}/intake")
     run = prepare_csv_rows(intake, f"{output_dir}/input", k, seed, train_percent)

@@ -79,7 +79,7 @@ def train_and_evaluate(run: PreparedInput, name: str, settings, output_dir: str,
     predictions = write_parquet(scored, f"{output_dir}/predictions")
     pairs = metrics.pair_counts(predictions)
     if confusion:
-        write_parquet(metrics.confusion_matrix(pairs, run.dictionary), f"{output_dir}/confusion")
+        write_parquet(metrics.confusion_matrix(pairs, run.dictionary, max(10, run.dictionary.count())), f"{output_dir}/confusion")
     summary = write_parquet(metrics_row(name, n_train, pairs), f"{output_dir}/metrics")
     return ModelRun(name, model, labels, predictions, summary, run, output_dir)
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from symptomix.functions.frames import round_doubles
 from symptomix.functions.split import TRAIN
 from symptomix.operators import metrics, models, naive_bayes
 from symptomix.plans import jobs, scoring
@@ -28,21 +27,21 @@ def _naive_bayes(spark: SparkSession, tables_dir: str) -> jobs.ModelRun:
 
 def naive_bayes_disease_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metrics row of the ten-class Naive Bayes diagnosis job."""
-    return round_doubles(_naive_bayes(spark, tables_dir).metrics)
+    return _naive_bayes(spark, tables_dir).metrics
 
 
 def decision_tree_disease_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metrics row of the depth-5 decision tree job."""
     run = jobs.decision_tree_disease_job(spark, _sheet_path(tables_dir),
                                          new_run_dir(spark, "decision_tree_disease_job"))
-    return round_doubles(run.metrics)
+    return run.metrics
 
 
 def logistic_disease_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metrics row of softmax regression at the project's regularisation."""
     run = jobs.logistic_disease_job(spark, _sheet_path(tables_dir),
                                     new_run_dir(spark, "logistic_disease_job"))
-    return round_doubles(run.metrics)
+    return run.metrics
 
 
 def logistic_tuned_disease_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,20 +49,20 @@ def logistic_tuned_disease_job(spark: SparkSession, tables_dir: str) -> DataFram
     run = jobs.logistic_disease_job(spark, _sheet_path(tables_dir),
                                     new_run_dir(spark, "logistic_tuned_disease_job"),
                                     settings=models.TUNED_LOGISTIC, name=jobs.LOGISTIC_TUNED)
-    return round_doubles(run.metrics)
+    return run.metrics
 
 
 def compare_disease_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three classifiers ranked on one shared split."""
-    return round_doubles(jobs.compare_disease_models(
-        spark, _sheet_path(tables_dir), new_run_dir(spark, "compare_disease_models")))
+    return jobs.compare_disease_models(
+        spark, _sheet_path(tables_dir), new_run_dir(spark, "compare_disease_models"))
 
 
 def naive_bayes_all_classes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metrics row of Naive Bayes over every diagnosis."""
     run = jobs.naive_bayes_all_classes_job(spark, _sheet_path(tables_dir),
                                            new_run_dir(spark, "naive_bayes_all_classes_job"))
-    return round_doubles(run.metrics)
+    return run.metrics
 
 
 def naive_bayes_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,14 +70,14 @@ def naive_bayes_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = _naive_bayes(spark, tables_dir)
     prep = run.prepared
     stats = naive_bayes.class_statistics(prep.split(TRAIN), len(prep.layout.features))
-    return round_doubles(naive_bayes.parameters(stats, prep.layout.features, prep.dictionary))
+    return naive_bayes.parameters(stats, prep.layout.features, prep.dictionary)
 
 
 def naive_bayes_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test-row predictions of the Naive Bayes model with decoded diagnosis and posterior."""
     run = _naive_bayes(spark, tables_dir)
-    return round_doubles(run.predictions.select(
-        "case_id", "class_id", "diagnosis", "predicted_class_id", "predicted_diagnosis", "probability"))
+    return run.predictions.select(
+        "case_id", "class_id", "diagnosis", "predicted_class_id", "predicted_diagnosis", "probability")
 
 
 def decision_tree_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,8 +91,8 @@ def logistic_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test-row predictions of softmax regression at the project's settings."""
     run = jobs.logistic_disease_job(spark, _sheet_path(tables_dir),
                                     new_run_dir(spark, "logistic_predictions"))
-    return round_doubles(run.predictions.select("case_id", "class_id", "predicted_class_id",
-                                                "probability"))
+    return run.predictions.select("case_id", "class_id", "predicted_class_id",
+                                                "probability")
 
 
 def logistic_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,7 +114,7 @@ def logistic_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
         rows, "class_id double, feature_index int, term string, coefficient double")
     out = coefficients.join(F.broadcast(run.prepared.dictionary.select("class_id", "diagnosis")),
                             "class_id", "left")
-    return round_doubles(out.select("class_id", "diagnosis", "feature_index", "term", "coefficient"))
+    return out.select("class_id", "diagnosis", "feature_index", "term", "coefficient")
 
 
 def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,29 +126,29 @@ def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def per_class_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Precision, recall and F1 per class for the Naive Bayes test predictions."""
     run = _naive_bayes(spark, tables_dir)
-    return round_doubles(metrics.per_class_metrics(metrics.pair_counts(run.predictions),
-                                                   run.prepared.dictionary))
+    return metrics.per_class_metrics(metrics.pair_counts(run.predictions),
+                                                   run.prepared.dictionary)
 
 
 def one_vs_rest_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per class, ROC-AUC of its Naive Bayes posterior against all other test rows."""
     run = _naive_bayes(spark, tables_dir)
-    return round_doubles(metrics.one_vs_rest_auc(run.predictions, run.labels, run.prepared.dictionary))
+    return metrics.one_vs_rest_auc(run.predictions, run.labels, run.prepared.dictionary)
 
 
 def misclassified_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test cases the Naive Bayes model gets wrong, with both posteriors."""
     run = _naive_bayes(spark, tables_dir)
     wrong = run.predictions.filter(F.col("predicted_class_id") != F.col("class_id"))
-    return round_doubles(wrong.select("case_id", "diagnosis", "predicted_diagnosis", "probability",
-                                      "true_probability"))
+    return wrong.select("case_id", "diagnosis", "predicted_diagnosis", "probability",
+                                      "true_probability")
 
 
 def most_confused_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of diagnoses the Naive Bayes model confuses most often."""
     run = _naive_bayes(spark, tables_dir)
-    return round_doubles(metrics.confused_pairs(metrics.pair_counts(run.predictions),
-                                                run.prepared.dictionary))
+    return metrics.confused_pairs(metrics.pair_counts(run.predictions),
+                                                run.prepared.dictionary)
 
 
 def batch_score_undiagnosed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,4 +157,4 @@ def batch_score_undiagnosed(spark: SparkSession, tables_dir: str) -> DataFrame:
     saved = scoring.load_saved_model(spark, run.output_dir)
     result = scoring.score_undiagnosed(run.prepared.current, saved,
                                        new_run_dir(spark, "undiagnosed_scores"))
-    return round_doubles(result.scores)
+    return result.scores

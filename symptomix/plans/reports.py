@@ -3,7 +3,7 @@
 These are the entry points a scheduler or notebook calls.  Jobs that must write
 outputs (prepared tables, models, predictions) write them to a fresh folder under
 the session's shared folder (``spark.checkpoint.dir``) and return their main
-result.  Doubles are rounded to six places so figures read the same on any engine.
+result.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from symptomix.functions.frames import round_doubles, write_parquet
+from symptomix.functions.frames import write_parquet
 from symptomix.operators import audits, catalog, classes, cleaning, features, profiles, sketches
 from symptomix.plans import checks
 from symptomix.plans import prepare as prep
@@ -68,7 +68,7 @@ def class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rank_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classes ranked by size, with share and cumulative share."""
-    return round_doubles(classes.rank_classes(classes.count_classes(_kept(spark, tables_dir))))
+    return classes.rank_classes(classes.count_classes(_kept(spark, tables_dir)))
 
 
 def top_k_classes(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -85,9 +85,9 @@ def trim_to_top_classes(spark: SparkSession, tables_dir: str, k: int = 10) -> Da
 
 
 def index_labels(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """The class dictionary: class ids 0.0, 1.0, ... by descending size."""
+    """The class dictionary: class ids 0.0, 1.0, ... by descending size, written for decoding later."""
     top = classes.top_classes(classes.count_classes(_kept(spark, tables_dir)), k)
-    return classes.class_dictionary(top)
+    return write_parquet(classes.class_dictionary(top), new_run_dir(spark, "class_dictionary"))
 
 
 def assemble_feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,7 +117,7 @@ def split_class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
                       F.coalesce("n_train", F.lit(0)).alias("n_train"),
                       F.coalesce("n_test", F.lit(0)).alias("n_test"))
               .withColumn("test_share", F.try_divide(F.col("n_test"), F.col("n_train") + F.col("n_test"))))
-    return round_doubles(out)
+    return out
 
 
 def _catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,13 +181,13 @@ def label_changes_on_resubmission(spark: SparkSession, tables_dir: str) -> DataF
 def disease_occurrence_vs_observed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published occurrence weight against observed share, per catalog disease."""
     sheet, _ = _sheet(spark, tables_dir)
-    return round_doubles(audits.occurrence_vs_observed(sheet, _catalog(spark, tables_dir)))
+    return audits.occurrence_vs_observed(sheet, _catalog(spark, tables_dir))
 
 
 def diagnosis_share_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each catalog disease's share of diagnosed current cases per recording month."""
     sheet, _ = _sheet(spark, tables_dir)
-    return round_doubles(audits.share_by_month(sheet, _catalog(spark, tables_dir)))
+    return audits.share_by_month(sheet, _catalog(spark, tables_dir))
 
 
 def disease_severity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -195,14 +195,14 @@ def disease_severity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     sheet, layout = _sheet(spark, tables_dir)
     kept = cleaning.kept_cases(cleaning.current_cases(sheet, layout))
     weights = catalog.severity_weights(_symptoms(spark, tables_dir), layout)
-    return round_doubles(audits.severity_profile(kept, weights, _catalog(spark, tables_dir)))
+    return audits.severity_profile(kept, weights, _catalog(spark, tables_dir))
 
 
 def symptom_prevalence_by_disease(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each symptom is present among each diagnosis's complete cases."""
     sheet, layout = _sheet(spark, tables_dir)
     kept = cleaning.kept_cases(cleaning.current_cases(sheet, layout))
-    return round_doubles(profiles.prevalence(kept, layout.features))
+    return profiles.prevalence(kept, layout.features)
 
 
 def top_symptoms_per_disease(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -210,7 +210,7 @@ def top_symptoms_per_disease(spark: SparkSession, tables_dir: str) -> DataFrame:
     sheet, layout = _sheet(spark, tables_dir)
     kept = cleaning.kept_cases(cleaning.current_cases(sheet, layout))
     prev = profiles.prevalence(kept, layout.features)
-    return round_doubles(profiles.top_symptoms(prev, _symptoms(spark, tables_dir)))
+    return profiles.top_symptoms(prev, _symptoms(spark, tables_dir))
 
 
 def _chi_square(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -220,35 +220,35 @@ def _chi_square(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def symptom_chi_square(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chi-square test of each symptom against the diagnosis over the ten kept classes."""
-    return round_doubles(_chi_square(spark, tables_dir).select("symptom", "chi_square", "dof", "p_value"))
+    return _chi_square(spark, tables_dir).select("symptom", "chi_square", "dof", "p_value")
 
 
 def select_top_symptoms(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
     """The k symptoms most associated with the diagnosis (also written for training jobs)."""
     top = write_parquet(profiles.select_top(_chi_square(spark, tables_dir), k),
                         new_run_dir(spark, "selected_symptoms"))
-    return round_doubles(top)
+    return top
 
 
 def rare_symptom_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Symptom columns too rare or too constant to help a classifier."""
     sheet, layout = _sheet(spark, tables_dir)
     kept = cleaning.kept_cases(cleaning.current_cases(sheet, layout))
-    return round_doubles(profiles.rare_columns(kept, layout.features))
+    return profiles.rare_columns(kept, layout.features)
 
 
 def conflicting_symptom_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Identical symptom profiles recorded under different diagnoses."""
     sheet, layout = _sheet(spark, tables_dir)
     kept = cleaning.kept_cases(cleaning.current_cases(sheet, layout))
-    return round_doubles(profiles.conflicting_profiles(kept, layout.features))
+    return profiles.conflicting_profiles(kept, layout.features)
 
 
 def symptom_pair_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each pair of symptoms is present together, with Jaccard similarity."""
     sheet, layout = _sheet(spark, tables_dir)
     kept = cleaning.kept_cases(cleaning.current_cases(sheet, layout))
-    return round_doubles(profiles.cooccurrence(kept, layout.features))
+    return profiles.cooccurrence(kept, layout.features)
 
 
 def approx_top_classes(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -284,4 +284,4 @@ def naive_bayes_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metrics row of Naive Bayes trained on the raw intake CSV rows."""
     from symptomix.plans import intake
     run = intake.naive_bayes_csv_job(_lines(spark, tables_dir), new_run_dir(spark, "naive_bayes_csv_job"))
-    return round_doubles(run.metrics)
+    return run.metrics

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from symptomix.functions.cells import trim_ws
 from symptomix.functions.sql import ident, string_array
 
-# One CSV field: a double-quoted run (doubled quotes allowed) or anything up to a comma.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after its comma: a double-quoted run (doubled quotes allowed) or anything up
+# to the next comma.  Lines get a comma in front, so that an empty first field counts too.
+FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
 BOM = "\ufeff"  # byte-order mark some exporters put before the header
 
 HEADER, BLANK, WRONG_WIDTH, BAD_CELL, NO_LABEL, OK = (
@@ -53,7 +54,7 @@ def unquote(field: Column) -> Column:
 
 def with_fields(lines: DataFrame) -> DataFrame:
     """Add ``fields``: the line's CSV field values (quotes removed), in order."""
-    raw = F.regexp_extract_all(F.col("line"), F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(FIELD_PATTERN), 1)
     return lines.withColumn("fields", F.transform(raw, unquote))
 
 

@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 from pathlib import Path
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("case_sheet", "sheet_lines", "disease_catalog", "symptom_catalog")
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -49,41 +45,3 @@ def tiny(data_root) -> str:
 @pytest.fixture(scope="session")
 def odd(data_root) -> str:
     return str(data_root / "odd")
-
-
-def duck(folder: str, sql: str) -> list[tuple]:
-    """Run ``sql`` in DuckDB over the tables of ``folder`` registered as views."""
-    con = duckdb.connect()
-    for t in TABLES:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    con.sql("SET TimeZone = 'UTC'")
-    return [tuple(r) for r in con.sql(sql).fetchall()]
-
-
-def _norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return v.replace(tzinfo=None)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def rows_of(df) -> list[tuple]:
-    return [tuple(r) for r in df.collect()]
-
-
-def same_rows(left: list[tuple], right: list[tuple]) -> bool:
-    """Order-insensitive comparison with doubles compared to six places."""
-    a = sorted((tuple(_norm(v) for v in r) for r in left), key=repr)
-    b = sorted((tuple(_norm(v) for v in r) for r in right), key=repr)
-    return a == b
-
-
-def assert_same(left, right):
-    assert len(left) == len(right), (len(left), len(right))
-    a = sorted((tuple(_norm(v) for v in r) for r in left), key=repr)
-    b = sorted((tuple(_norm(v) for v in r) for r in right), key=repr)
-    for x, y in zip(a, b):
-        assert x == y, (x, y)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same, duck, rows_of
+from table_comparison import assert_same, duck, rows_of
 from symptomix.plans import expected_sql as X
 from symptomix.plans import reports as R
 

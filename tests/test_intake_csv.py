@@ -27,6 +27,7 @@ def test_line_status_rules(spark):
         ("f1", 9, " ,0,1,0"),
         ("f1", 10, HEADER),
         ("f1", 11, '"say ""hi""",1,1,1'),
+        ("f1", 12, ",0,1,0"),
     ]
     status = {r["line_no"]: r for r in csv.line_status(_lines(spark, rows), 4).collect()}
     assert status[1]["status"] == "header"
@@ -38,6 +39,7 @@ def test_line_status_rules(spark):
     assert status[7]["status"] == "wrong_width" and status[7]["n_fields"] == 5
     assert status[8]["status"] == "bad_cell"
     assert status[9]["status"] == "no_label"
+    assert status[12]["status"] == "no_label" and status[12]["n_fields"] == 4
     assert status[10]["status"] == "header"
     assert status[11]["status"] == "ok" and status[11]["diagnosis"] == 'say "hi"'
 

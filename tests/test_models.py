@@ -138,14 +138,14 @@ def test_chi_square_closed_form(spark):
 
 
 def test_naive_bayes_parameters_match_sql(spark, sf001):
-    from conftest import assert_same, duck, rows_of
+    from table_comparison import assert_same, duck, rows_of
     from symptomix.plans import expected_sql as X
     from symptomix.plans import model_reports as M
     assert_same(rows_of(M.naive_bayes_parameters(spark, sf001)), duck(sf001, X.NAIVE_BAYES_PARAMETERS))
 
 
 def test_naive_bayes_predictions_match_sql(spark, sf001):
-    from conftest import assert_same, duck, rows_of
+    from table_comparison import assert_same, duck, rows_of
     from symptomix.plans import expected_sql as X
     from symptomix.plans import model_reports as M
     assert_same(rows_of(M.naive_bayes_predictions(spark, sf001)), duck(sf001, X.NAIVE_BAYES_PREDICTIONS))
@@ -153,7 +153,7 @@ def test_naive_bayes_predictions_match_sql(spark, sf001):
 
 @pytest.mark.parametrize("name", ["confusion_matrix", "per_class_metrics", "naive_bayes_disease_job"])
 def test_naive_bayes_reports_match_sql(spark, sf001, name):
-    from conftest import assert_same, duck, rows_of
+    from table_comparison import assert_same, duck, rows_of
     from symptomix.plans import expected_sql as X
     from symptomix.plans import model_reports as M
     assert_same(rows_of(getattr(M, name)(spark, sf001)), duck(sf001, getattr(X, name.upper())))
