@@ -4,9 +4,12 @@ A document's set holds its distinct five-word shingles, A-Z lower-cased.  One ha
 shingle fills all bins of the signature (one-permutation hashing); an empty bin borrows
 from a bin that a fixed random order picks for it (optimal densification).  Signatures
 are cut into bands, and documents that agree on a band share a bucket.  Buckets give
-star-shaped candidate edges, from every member to the bucket's two centres, so a bucket of
-n documents gives at most 2n pairs.  Candidates are confirmed on the full sets, and
-confirmed links are joined into components.
+star-shaped candidate edges, from every member to two centres, so a bucket of n documents
+gives fewer than 2n pairs.  One centre is the member with the smallest id.  The other meets
+the most documents over all its buckets: the original of a family of edited copies, which
+are often like the original but not like each other.  Candidates are confirmed on the full
+sets, and confirmed links are joined into components.  Buckets still split between
+components then get their next centres, until a pass over all of them finds no new link.
 
 Documents with equal sets are folded into one node first: thousands of copies cost as
 much as one.
@@ -105,6 +108,48 @@ def components(links: DataFrame, run_dir: str) -> DataFrame:
         before, step = now, step + 1
 
 
+def bucket_members(nodes: DataFrame, run_dir: str) -> DataFrame:
+    """Nodes that share a bucket: bucket, node, meetings, node_group, tried.
+
+    ``meetings`` adds up the sizes of a node's buckets; nodes alone in all buckets are left out.
+    """
+    members = nodes.select("node", F.explode("bands").alias("bucket"))
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    shared = write_parquet(members.join(sizes, "bucket"), f"{run_dir}/shared_buckets")
+    meetings = shared.groupBy("node").agg(F.sum("size").alias("meetings"))
+    return write_parquet(
+        shared.join(meetings, "node").select("bucket", "node", "meetings", F.col("node").alias("node_group"), F.lit(False).alias("tried")),
+        f"{run_dir}/members")
+
+
+def linked_groups(nodes: DataFrame, texts: DataFrame, percent: int, run_dir: str) -> DataFrame:
+    """Confirm links from bucket members to centres, pass by pass: columns node, root."""
+    members, links, step = bucket_members(nodes, run_dir), None, 0
+    roots = nodes.select("node", F.col("node").alias("root")).where("false")
+    while True:
+        member = F.struct(F.col("node").alias("centre"), F.col("node_group").alias("centre_group"))
+        centres = members.where("not tried").groupBy("bucket").agg(
+            F.array_distinct(F.array(F.max_by(member, F.struct("meetings", "node")), F.min(member))).alias("centres"))
+        compared = members.join(centres, "bucket")
+        pairs = (compared.select("node", "node_group", F.inline("centres"))
+                 .where("node_group <> centre_group").select("node", "centre").distinct())
+        found = (pairs.join(texts.select(F.col("doc_id").alias("node"), F.col("text").alias("node_text")), "node")
+                 .join(texts.select(F.col("doc_id").alias("centre"), F.col("text").alias("centre_text")), "centre")
+                 .where(similar(percent)("node_text", "centre_text")).select(F.col("node").alias("a"), F.col("centre").alias("b")))
+        found = write_parquet(found, f"{run_dir}/found_{step}")
+        if found.isEmpty():
+            return roots
+        links = found if links is None else links.union(found)
+        roots = components(links, f"{run_dir}/components_{step}")
+        grouped = (compared.join(roots, "node", "left")
+                   .select("bucket", "node", "meetings", F.coalesce("root", "node").alias("node_group"),
+                           (F.col("tried") | F.array_contains("centres.centre", F.col("node"))).alias("tried")))
+        split = (grouped.groupBy("bucket").agg(F.min("node_group").alias("low"), F.max("node_group").alias("high"))
+                 .where("low < high").select("bucket"))
+        members = write_parquet(grouped.join(split, "bucket", "left_semi"), f"{run_dir}/members_{step}")
+        step += 1
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
 
@@ -121,16 +166,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     nodes = write_parquet(
         sets.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")),
         f"{run_dir}/nodes")
-    members = nodes.select("node", F.explode("bands").alias("bucket"))
-    centres = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    pairs = (members.join(centres, "bucket")
-             .select("node", F.explode(F.array("low", "high")).alias("centre")).where("node <> centre")
-             .select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")).distinct())
-    links = (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-             .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-             .where(similar(percent)("text_a", "text_b")).select("a", "b"))
-    roots = components(write_parquet(links, f"{run_dir}/links"), run_dir)
-
+    roots = linked_groups(nodes, texts, percent, run_dir)
     groups = nodes.join(roots, "node", "left").select("set_key", F.coalesce("root", "node").alias("group_id"))
     return (sets.select("doc_id", "n_shingles", "set_key").join(groups, "set_key", "left")
             .select("doc_id", "n_shingles", F.coalesce("group_id", "doc_id").alias("component_id"))

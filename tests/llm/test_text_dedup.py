@@ -1,5 +1,6 @@
 """Exact, near and passage deduplication against brute force."""
 
+import random
 from collections import defaultdict
 from hashlib import sha256
 
@@ -96,3 +97,18 @@ def test_near_copies_leave_one(docs):
 def test_empty_tables(no_docs):
     for f in (duplicate_groups, near_duplicates, remove_repeated_passages, drop_exact_copies, drop_near_copies):
         assert f(no_docs).count() == 0
+
+
+def test_edited_copies_meet_through_their_original(spark):
+    """Made-up family: each copy is like the original, no copy is like another."""
+    rng = random.Random(3)
+    original = [f"word{i}" for i in range(400)]
+    rows = []
+    for doc_id in range(300):
+        words = list(original)
+        if doc_id != 150:
+            for at in rng.sample(range(5, 395), 5):
+                words[at] = f"edit{rng.randrange(10**9)}"
+        rows.append((doc_id, " ".join(words)))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 85)
+    assert {r["component_id"] for r in found.collect()} == {0}
