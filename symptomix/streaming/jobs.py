@@ -11,20 +11,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, ByteType, DateType, DoubleType, IntegerType,
-                               StringType, StructField, StructType)
+from pyspark.sql.types import StructType
 
-from symptomix.functions.frames import MICROS_PER_DAY, hours_between, utc_day
+from symptomix.functions.frames import MICROS_PER_DAY, hours_between, utc_day, write_parquet
 from symptomix.functions.split import TEST, TRAIN, split_side
 from symptomix.functions.sql import element_sums, number_array
-from symptomix.operators import cleaning, naive_bayes
+from symptomix.operators import cleaning, models, naive_bayes
 from symptomix.operators.ordering import rank_with_totals
 from symptomix.plans import prepare, scoring
 from symptomix.sources.tables import SheetLayout
 from symptomix.streaming import sinks, state
 
 
-def sheet_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
+def sheet_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
     """A stream of sheet rows from Parquet files landing under ``path`` (a folder or glob)."""
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
                  .parquet(path))
@@ -51,17 +50,16 @@ def upsert_case_versions(stream: DataFrame, table_root: str, checkpoint: str) ->
 
 def class_counts(stream: DataFrame, root: str, checkpoint: str) -> None:
     """Cases per diagnosis of their current version; resubmissions move cases between classes."""
-    changes = state.version_changes(stream, StructType([StructField("diagnosis", StringType())]))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        deltas = (batch.filter(F.col("diagnosis").isNotNull())
-                       .groupBy("diagnosis").agg(F.sum("sign").cast("long").alias("n")))
-        sinks.merge_totals(deltas, root, batch_id, ["diagnosis"], sums=("n",))
-    run_available(changes.writeStream.foreachBatch(merge), checkpoint)
+    def merge(batch: DataFrame, sink: sinks.BatchSink) -> None:
+        changes = state.version_changes(batch, sink, ("diagnosis",))
+        deltas = (changes.filter(F.col("diagnosis").isNotNull())
+                         .groupBy("diagnosis").agg(F.sum("sign").cast("long").alias("n")))
+        sinks.merge_totals(deltas, sink, ["diagnosis"], sums=("n",))
+    run_available(stream.writeStream.foreachBatch(sinks.each_batch(root, sinks.TOTALS, merge)), checkpoint)
 
 
 def read_class_counts(spark: SparkSession, root: str) -> DataFrame:
-    return sinks.read_totals(spark, root).filter(F.col("n") > 0).select("diagnosis", "n")
+    return sinks.read_latest(spark, root).filter(F.col("n") > 0).select("diagnosis", "n")
 
 
 # Intake by recording day --------------------------------------------------------------
@@ -71,28 +69,30 @@ def intake_by_day(stream: DataFrame, root: str, checkpoint: str, late_days: int
 
     Late sheets count in their recording day whenever they arrive; exact copies count once.
     """
-    events = state.delivery_events(stream)
     late = (F.unix_micros("received_at") - F.unix_micros("recorded_at")) > F.lit(late_days * MICROS_PER_DAY)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        deltas = batch.groupBy(utc_day("recorded_at").alias("day")).agg(
+    def merge(batch: DataFrame, sink: sinks.BatchSink) -> None:
+        deltas = state.new_deliveries(batch, sink).groupBy("day").agg(
             F.count(F.lit(1)).alias("n_deliveries"),
-            F.sum(F.col("first_of_case").cast("long")).alias("n_cases"),
+            F.sum(F.col("first_of_day").cast("long")).alias("n_cases"),
             F.sum(late.cast("long")).alias("n_late"),
             F.max(hours_between("received_at", "recorded_at")).alias("max_delay_hours"))
-        sinks.merge_totals(deltas, root, batch_id, ["day"], sums=("n_deliveries", "n_cases", "n_late"),
+        sinks.merge_totals(deltas, sink, ["day"], sums=("n_deliveries", "n_cases", "n_late"),
                            maxes=("max_delay_hours",))
-    run_available(events.writeStream.foreachBatch(merge), checkpoint)
+    run_available(stream.writeStream.foreachBatch(sinks.each_batch(root, sinks.TOTALS, merge)), checkpoint)
 
 
 def read_intake_by_day(spark: SparkSession, root: str) -> DataFrame:
-    return sinks.read_totals(spark, root).select(
+    return sinks.read_latest(spark, root).select(
         "day", F.col("n_deliveries").cast("long"), F.col("n_cases").cast("long"),
         F.col("n_late").cast("long"), "max_delay_hours")
 
 
 # Naive Bayes sufficient statistics ----------------------------------------------------
 
+PARAMETERS = "parameters"
+
+
 def _labelled(stream: DataFrame, layout: SheetLayout, dictionary: DataFrame, seed, train_percent):
     coded = cleaning.with_status(cleaning.coded(stream, layout, carry=("diagnosis",)))
     lookup = F.broadcast(dictionary.select("diagnosis", "class_id"))
@@ -109,30 +109,29 @@ def naive_bayes_statistics(stream: DataFrame, layout: SheetLayout, dictionary: D
     After every batch the refreshed parameters are published next to the totals.
     """
     width = len(layout.features)
-    rows = _labelled(stream, layout, dictionary, seed, train_percent)
     eligible = (F.col("status") == cleaning.OK) & F.col("class_id").isNotNull() & (F.col("split") == TRAIN)
-    rows = rows.select("case_id", "received_at",
-                       F.when(eligible, F.col("class_id")).alias("class_id"),
-                       F.when(eligible, F.col("codes")).alias("flags"))
-    payload = StructType([StructField("class_id", DoubleType()),
-                          StructField("flags", ArrayType(ByteType()))])
-    changes = state.version_changes(rows, payload)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        signed = batch.filter(F.col("class_id").isNotNull()).select(
+    def labelled(batch: DataFrame) -> DataFrame:
+        return _labelled(batch, layout, dictionary, seed, train_percent).select(
+            "case_id", "received_at", F.when(eligible, F.col("class_id")).alias("class_id"),
+            F.when(eligible, F.col("codes")).alias("flags"))
+
+    def merge(batch: DataFrame, sink: sinks.BatchSink) -> None:
+        changes = state.version_changes(labelled(batch), sink, ("class_id", "flags"))
+        signed = changes.filter(F.col("class_id").isNotNull()).select(
             "class_id", F.col("sign").cast("long").alias("n"),
             F.transform("flags", lambda x: x.cast("long") * F.col("sign")).alias("sums"))
         deltas = signed.groupBy("class_id").agg(F.sum("n").alias("n"), element_sums("sums", width, "sums"))
-        sinks.merge_vector_totals(deltas, root, batch_id, "class_id", "n", "sums", width)
-    run_available(changes.writeStream.foreachBatch(merge), checkpoint)
+        totals = sinks.merge_vector_totals(deltas, sink, "class_id", "n", "sums", width)
+        stats = totals.select("class_id", "n", F.transform("sums", lambda x: x.cast("double")).alias("sums"))
+        write_parquet(naive_bayes.parameters(stats, layout.features, dictionary, smoothing),
+                      f"{sink.attempt}/{PARAMETERS}")
+    run_available(stream.writeStream.foreachBatch(sinks.each_batch(root, PARAMETERS, merge)), checkpoint)
 
 
-def read_naive_bayes_parameters(spark: SparkSession, root: str, layout: SheetLayout,
-                                dictionary: DataFrame, smoothing: float = 1.0) -> DataFrame:
-    """Model parameters from the latest statistics snapshot."""
-    stats = sinks.read_totals(spark, root).select(
-        "class_id", "n", F.transform("sums", lambda x: x.cast("double")).alias("sums"))
-    return naive_bayes.parameters(stats, layout.features, dictionary, smoothing)
+def read_naive_bayes_parameters(spark: SparkSession, root: str) -> DataFrame:
+    """The model parameters that the latest batch published."""
+    return sinks.read_latest(spark, root, PARAMETERS)
 
 
 # Running accuracy of a saved model ------------------------------------------------------
@@ -141,32 +140,28 @@ def running_accuracy(stream: DataFrame, layout: SheetLayout, saved: scoring.Save
                      root: str, checkpoint: str, seed: int | str = 1234,
                      train_percent: int = 80) -> None:
     """Correct and scored test cases per UTC day of their current version's arrival."""
-    rows = _labelled(stream, layout, saved.dictionary, seed, train_percent)
     eligible = (F.col("status") == cleaning.OK) & F.col("class_id").isNotNull() & (F.col("split") == TEST)
     zeros = number_array([0.0] * len(layout.features))
-    rows = rows.withColumn("features", F.when(eligible, cleaning.feature_vector("codes")).otherwise(zeros))
-    rows = rows.withColumn("_eligible", eligible)
-    from symptomix.operators import models
-    scored = models.score(saved.model, rows, saved.labels)
-    scored = scored.select("case_id", "received_at",
-                           utc_day("received_at").alias("day"),
-                           F.col("_eligible").cast("int").alias("scored"),
-                           (F.col("_eligible") & (F.col("predicted_class_id") == F.col("class_id")))
-                           .cast("int").alias("correct"))
-    payload = StructType([StructField("day", DateType()), StructField("scored", IntegerType()),
-                          StructField("correct", IntegerType())])
-    changes = state.version_changes(scored, payload)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        deltas = batch.groupBy("day").agg(
+    def scored(batch: DataFrame) -> DataFrame:
+        rows = _labelled(batch, layout, saved.dictionary, seed, train_percent).withColumn("_eligible", eligible)
+        rows = rows.withColumn("features", F.when(F.col("_eligible"), cleaning.feature_vector("codes")).otherwise(zeros))
+        right = F.col("_eligible") & (F.col("predicted_class_id") == F.col("class_id"))
+        return models.score(saved.model, rows, saved.labels).select(
+            "case_id", "received_at", utc_day("received_at").alias("day"),
+            F.col("_eligible").cast("int").alias("scored"), right.cast("int").alias("correct"))
+
+    def merge(batch: DataFrame, sink: sinks.BatchSink) -> None:
+        changes = state.version_changes(scored(batch), sink, ("day", "scored", "correct"))
+        deltas = changes.groupBy("day").agg(
             F.sum(F.col("sign") * F.col("scored")).cast("long").alias("n_scored"),
             F.sum(F.col("sign") * F.col("correct")).cast("long").alias("n_correct"))
-        sinks.merge_totals(deltas, root, batch_id, ["day"], sums=("n_scored", "n_correct"))
-    run_available(changes.writeStream.foreachBatch(merge), checkpoint)
+        sinks.merge_totals(deltas, sink, ["day"], sums=("n_scored", "n_correct"))
+    run_available(stream.writeStream.foreachBatch(sinks.each_batch(root, sinks.TOTALS, merge)), checkpoint)
 
 
 def read_running_accuracy(spark: SparkSession, root: str) -> DataFrame:
-    days = sinks.read_totals(spark, root).filter(F.col("n_scored") > 0)
+    days = sinks.read_latest(spark, root).filter(F.col("n_scored") > 0)
     ranked = rank_with_totals(days, [F.col("day").asc()], sums=("n_scored", "n_correct"))
     return ranked.select("day", "n_scored", "n_correct",
                          (F.col("n_correct") / F.col("n_scored")).alias("accuracy"),
@@ -175,16 +170,28 @@ def read_running_accuracy(spark: SparkSession, root: str) -> DataFrame:
 
 # Scoring arrivals -------------------------------------------------------------------------
 
+SCORES = "scores"
+
+
 def score_arrivals(stream: DataFrame, layout: SheetLayout, saved: scoring.SavedModel,
-                   output: str, checkpoint: str, dedupe_window: str = "1 day") -> None:
-    """Score each new undiagnosed delivery once and append the scores to ``output``.
+                   output: str, checkpoint: str) -> None:
+    """Score each new undiagnosed delivery once, however late it or its copies arrive.
 
-    The file sink and the checkpoint together give exactly-once appends across restarts.
+    Each batch appends its scores as its own snapshot under ``output``; deliveries that an
+    earlier batch scored are left out.
     """
-    rows = (stream.withWatermark("received_at", dedupe_window)
-                  .dropDuplicates(["case_id", "received_at"]))
-    coded = cleaning.coded(rows, layout, carry=("diagnosis",))
-    undiagnosed = coded.filter(cleaning.is_blank("diagnosis"))
-    scores = scoring.suggest(undiagnosed, saved)
-    run_available(scores.writeStream.format("parquet").option("path", output).outputMode("append"),
-                  checkpoint)
+    keys = ["case_id", "received_at"]
+
+    def append(batch: DataFrame, sink: sinks.BatchSink) -> None:
+        undiagnosed = batch.filter(cleaning.is_blank("diagnosis"))
+        rows = cleaning.coded(undiagnosed, layout).dropDuplicates(keys)
+        stored = sink.stored(SCORES)
+        if stored is not None:
+            rows = rows.join(stored.select(*keys), keys, "left_anti")
+        write_parquet(scoring.suggest(rows, saved), f"{sink.attempt}/{SCORES}")
+    run_available(stream.writeStream.foreachBatch(sinks.each_batch(output, SCORES, append)), checkpoint)
+
+
+def read_scores(spark: SparkSession, output: str) -> DataFrame:
+    """All scores appended so far, one row per scored delivery."""
+    return sinks.read_appended(spark, output, SCORES)

@@ -1,104 +1,61 @@
-"""Per-case streaming state: which version of each case is current so far.
+"""What each micro-batch changes, worked out against the rows that earlier batches stored.
 
-Both operators run as ``applyInPandasWithState`` keyed by ``case_id``, so Spark's
-state store keeps one small record per case, checkpoints it with the query and
-restores it after a restart; each micro-batch touches only the cases it carries.
-
-* :func:`version_changes` emits signed rows: when a newer delivery becomes a case's
-  current version, ``-1`` with the old version's payload and ``+1`` with the new.
-  Summing payloads by sign gives totals over current versions only.
-* :func:`delivery_events` emits one row per delivery seen for the first time
-  (exact copies share ``received_at`` and are emitted once), flagging the case's
-  first delivery.
+Every batch stores its own news beside its totals: the versions that became current, or the
+deliveries seen for the first time.  A later batch finds a case's stored rows with one join
+on ``case_id``.  Only snapshots below the batch's own number are read, so a replayed batch
+gives the same result; rows that a failed attempt left behind equal those of the attempt
+that replaced it, and both operators here are unaffected by such repeats.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, StructField,
-                               StructType, TimestampType)
 
-KEY, ARRIVAL = "case_id", "received_at"
+from symptomix.functions.frames import utc_day, write_parquet
+from symptomix.operators.versions import ARRIVAL, KEY, latest_by_case
+from symptomix.streaming.sinks import BatchSink
+
+VERSIONS = "versions"
+DELIVERIES = "deliveries"
 
 
-def version_changes(stream: DataFrame, payload: StructType) -> DataFrame:
+def version_changes(batch: DataFrame, sink: BatchSink, payload: tuple[str, ...]) -> DataFrame:
     """Signed payload rows for every change of a case's current version.
 
-    ``stream`` carries ``case_id``, ``received_at`` and the payload columns; the
-    payload of the stored version is kept in state so it can be retracted.
+    A newer delivery gives ``sign`` +1 with its payload and, if the case had a current
+    version, -1 with the old payload.  Adding payloads up by sign gives totals over current
+    versions.  Exact copies and deliveries older than the current version change nothing.
     """
-    names = [f.name for f in payload.fields]
-    state_schema = StructType([StructField("_arrival", LongType())] + list(payload.fields))
-    out_schema = StructType([StructField(KEY, LongType()), StructField("sign", IntegerType())]
-                            + list(payload.fields))
-
-    def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        best = None
-        for pdf in batches:
-            if len(pdf):
-                micros = pdf[ARRIVAL].astype("int64") // 1000
-                row = pdf.loc[micros.idxmax()]
-                candidate = (int(micros.max()), row)
-                if best is None or candidate[0] > best[0]:
-                    best = candidate
-        if best is None:
-            return
-        stored = state.get if state.exists else None
-        if stored is not None and best[0] <= stored[0]:
-            return
-        rows = []
-        if stored is not None:
-            rows.append({KEY: key[0], "sign": -1, **dict(zip(names, stored[1:]))})
-        new_payload = [best[1][n] for n in names]
-        rows.append({KEY: key[0], "sign": 1, **dict(zip(names, new_payload))})
-        state.update(tuple([best[0]] + [_plain(v) for v in new_payload]))
-        yield pd.DataFrame(rows, columns=[KEY, "sign"] + names)
-
-    return (stream.select(KEY, ARRIVAL, *names)
-                  .groupBy(KEY)
-                  .applyInPandasWithState(update, out_schema, state_schema, "append",
-                                          GroupStateTimeout.NoTimeout))
-
-
-def delivery_events(stream: DataFrame) -> DataFrame:
-    """One row per new (case_id, received_at): ``recorded_at``, ``received_at``, ``first_of_case``.
-
-    The state holds the arrival times seen for the case (a handful per case).
+    fresh = latest_by_case(batch.select(KEY, ARRIVAL, *payload))
+    row = F.struct(ARRIVAL, *payload)
+    stored = sink.stored(VERSIONS)
+    if stored is None:
+        news = fresh.select(KEY, row.alias("now"), F.lit(None).cast(fresh.select(row.alias("r")).schema["r"].dataType).alias("before"))
+    else:
+        known = stored.select(KEY, "now").join(fresh.select(KEY), KEY, "left_semi")
+        known = known.groupBy(KEY).agg(F.max_by("now", F.col(f"now.{ARRIVAL}")).alias("before"))
+        news = (fresh.select(KEY, row.alias("now")).join(known, KEY, "left")
+                     .filter(F.col("before").isNull() | (F.col(f"now.{ARRIVAL}") > F.col(f"before.{ARRIVAL}"))))
+    news = write_parquet(news, f"{sink.attempt}/{VERSIONS}")
+    signed = F.array(F.struct(F.lit(1).alias("sign"), F.col("now").alias("version")),
+                     F.struct(F.lit(-1).alias("sign"), F.col("before").alias("version")))
+    return (news.select(KEY, F.inline(signed)).filter(F.col("version").isNotNull())
+                .select(KEY, "sign", *[F.col(f"version.{c}").alias(c) for c in payload]))
+
+
+def new_deliveries(batch: DataFrame, sink: BatchSink) -> DataFrame:
+    """One row per (case_id, received_at) not seen before, with ``recorded_at`` and its UTC ``day``.
+
+    ``first_of_day`` marks one delivery per case and recording day.
     """
-    state_schema = StructType([StructField("seen", StringType())])
-    out_schema = StructType([StructField(KEY, LongType()), StructField("recorded_at", TimestampType()),
-                             StructField(ARRIVAL, TimestampType()),
-                             StructField("first_of_case", BooleanType())])
-
-    def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        seen = set(state.get[0].split(",")) if state.exists and state.get[0] else set()
-        first = not seen
-        rows = []
-        for pdf in batches:
-            for recorded, received in zip(pdf["recorded_at"], pdf[ARRIVAL]):
-                tag = str(pd.Timestamp(received).value)
-                if tag in seen:
-                    continue
-                seen.add(tag)
-                rows.append({KEY: key[0], "recorded_at": recorded, ARRIVAL: received, "first_of_case": first})
-                first = False
-        state.update((",".join(sorted(seen)),))
-        if rows:
-            yield pd.DataFrame(rows, columns=[KEY, "recorded_at", ARRIVAL, "first_of_case"])
-
-    return (stream.select(KEY, "recorded_at", ARRIVAL)
-                  .groupBy(KEY)
-                  .applyInPandasWithState(update, out_schema, state_schema, "append",
-                                          GroupStateTimeout.NoTimeout))
-
-
-def _plain(value):
-    """State values as plain Python objects (NumPy arrays become lists)."""
-    if hasattr(value, "tolist"):
-        return value.tolist()
-    return value
+    rows = batch.select(KEY, "recorded_at", ARRIVAL, utc_day("recorded_at").alias("day")).dropDuplicates([KEY, ARRIVAL])
+    order = F.row_number().over(Window.partitionBy(KEY, "day").orderBy(ARRIVAL))
+    stored = sink.stored(DELIVERIES)
+    if stored is None:
+        news = rows.withColumn("first_of_day", order == 1)
+    else:
+        days = stored.select(KEY, "day", F.lit(True).alias("_known")).distinct()
+        news = (rows.join(stored.select(KEY, ARRIVAL), [KEY, ARRIVAL], "left_anti").join(days, [KEY, "day"], "left")
+                    .withColumn("first_of_day", F.col("_known").isNull() & (order == 1)).drop("_known"))
+    return write_parquet(news, f"{sink.attempt}/{DELIVERIES}")
