@@ -174,3 +174,13 @@ def confused_pairs(pairs: DataFrame, dictionary: DataFrame) -> DataFrame:
                                       F.col("predicted_diagnosis").asc()])
     return ranked.select("diagnosis", "predicted_diagnosis", F.col("n").cast("long").alias("n"),
                          (F.col("n") / F.col("_support")).alias("share_of_actual"), "rank")
+
+
+def accuracy_by(predictions: DataFrame, group: str) -> DataFrame:
+    """Per ``group``: n_test, n_correct, accuracy, and its gap to the accuracy of all rows."""
+    right = F.sum((F.col(PREDICTED) == F.col(ACTUAL)).cast("long"))
+    groups = predictions.groupBy(group).agg(F.count(F.lit(1)).alias("n_test"), right.alias("n_correct"))
+    overall = groups.agg((F.sum("n_correct") / F.sum("n_test")).alias("overall"))
+    accuracy = F.col("n_correct") / F.col("n_test")
+    return groups.join(F.broadcast(overall)).select(
+        group, "n_test", "n_correct", accuracy.alias("accuracy"), (accuracy - F.col("overall")).alias("accuracy_gap"))

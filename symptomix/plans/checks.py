@@ -61,7 +61,7 @@ def check_against_catalog(sheet: DataFrame, symptom_catalog: DataFrame, output_d
         report = write_parquet(report, f"{output_dir}/column_check")
     if fail_on_missing:
         missing = [r[0] for r in report.filter(F.col("status") == "missing_in_sheet")
-                                     .select("column_name").limit(20).collect()]
+                                     .select("column_name").collect()]
         if missing:
             raise MissingSymptomColumns(f"catalog symptoms missing from the sheet: {missing}")
     return report

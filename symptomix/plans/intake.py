@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from symptomix.functions.frames import write_parquet
 from symptomix.functions.split import split_side
 from symptomix.functions.sql import ident
 from symptomix.operators import classes
+from symptomix.operators.models import NaiveBayesSettings
 from symptomix.plans.jobs import ModelRun, train_and_evaluate
 from symptomix.plans.prepare import PreparedInput
 from symptomix.sources import intake_csv as csv
@@ -76,10 +77,14 @@ def prepare_csv_rows(intake: IntakeRun, output_dir: str, k: int = 10, seed: int
     return PreparedInput(prepared, dictionary, None, None, layout, output_dir)
 
 
-def naive_bayes_csv_job(lines: DataFrame, output_dir: str, k: int = 10, seed: int | str = 1234,
-                        train_percent: int = 80, settings=None) -> ModelRun:
-    """From raw CSV lines to metrics: read with header, clean, trim, split, train, report."""
-    from symptomix.operators.models import NaiveBayesSettings
+def naive_bayes_csv_job(spark: SparkSession, input_path: str, output_dir: str, k: int = 10,
+                        seed: int | str = 1234, train_percent: int = 80,
+                        settings: NaiveBayesSettings = NaiveBayesSettings()) -> ModelRun:
+    """From raw CSV files to metrics: read with header, clean, trim, split, train, report.
+
+    ``input_path`` is a folder of intake CSV files, or a ``.parquet`` table of their lines.
+    """
+    lines = spark.read.parquet(input_path) if input_path.endswith(".parquet") else csv.read_intake_files(spark, input_path)
     intake = ingest(lines, f"{output_dir}/intake")
     run = prepare_csv_rows(intake, f"{output_dir}/input", k, seed, train_percent)
-    return train_and_evaluate(run, "naive_bayes_csv", settings or NaiveBayesSettings(), output_dir)
+    return train_and_evaluate(run, "naive_bayes_csv", settings, output_dir)

@@ -15,7 +15,7 @@ Models are trained on the training split only and judged on the test split.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from symptomix.functions.frames import write_parquet
 from symptomix.functions.split import TEST, TRAIN
-from symptomix.operators import metrics, models
+from symptomix.operators import metrics, models, profiles
 from symptomix.plans.prepare import PreparedInput, prepare_model_input
 
 NAIVE_BAYES = "naive_bayes"
@@ -51,16 +51,23 @@ def metrics_row(name: str, n_train: int, pairs: DataFrame) -> DataFrame:
                           "n_test", *metrics.METRIC_COLUMNS)
 
 
-def decode(predictions: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Add ``predicted_diagnosis`` from the class dictionary (at most the dictionary size)."""
+def decode(predictions: DataFrame, dictionary: DataFrame, bounded: bool = True) -> DataFrame:
+    """Add ``predicted_diagnosis`` from the class dictionary.
+
+    A top-k dictionary is broadcast; one of all classes is joined as adaptive execution sees fit.
+    """
     names = dictionary.select(F.col("class_id").alias("predicted_class_id"),
                               F.col("diagnosis").alias("predicted_diagnosis"))
-    return predictions.join(F.broadcast(names), "predicted_class_id", "left")
+    return predictions.join(F.broadcast(names) if bounded else names, "predicted_class_id", "left")
 
 
 def train_and_evaluate(run: PreparedInput, name: str, settings, output_dir: str,
-                       confusion: bool = True) -> ModelRun:
-    """Fit on the training split, score the test split, write model, predictions and metrics."""
+                       confusion: bool = True, bounded: bool = True) -> ModelRun:
+    """Fit on the training split, score the test split, write model, predictions and metrics.
+
+    With ``bounded=False``, for any number of classes, predictions keep the probabilities of
+    the predicted and the true class only, not one per class.
+    """
     train = run.split(TRAIN)
     test = run.split(TEST)
     n_train = train.count()
@@ -73,9 +80,9 @@ def train_and_evaluate(run: PreparedInput, name: str, settings, output_dir: str,
              .write.parquet(f"{output_dir}/model_labels")
     scored = models.score(model, test, labels)
     scored = scored.withColumn("true_probability", models.probability_of(labels))
-    scored = decode(scored, run.dictionary).select(
+    scored = decode(scored, run.dictionary, bounded).select(
         "case_id", "class_id", "diagnosis", "predicted_class_id", "predicted_diagnosis",
-        "probability", "true_probability", "probabilities")
+        "probability", "true_probability", *(["probabilities"] if bounded else []))
     predictions = write_parquet(scored, f"{output_dir}/predictions")
     pairs = metrics.pair_counts(predictions)
     if confusion:
@@ -102,7 +109,32 @@ def naive_bayes_all_classes_job(spark: SparkSession, sheet_path: str, output_dir
                                 settings: models.NaiveBayesSettings = models.NaiveBayesSettings()) -> ModelRun:
     """Naive Bayes over every diagnosis text of the complete cases (no class trimming)."""
     run = _prepare(spark, sheet_path, output_dir, None, seed, train_percent)
-    return train_and_evaluate(run, "naive_bayes_all", settings, output_dir, confusion=False)
+    return train_and_evaluate(run, "naive_bayes_all", settings, output_dir, confusion=False, bounded=False)
+
+
+def naive_bayes_selected_symptoms_job(spark: SparkSession, sheet_path: str, output_dir: str, k: int = 10,
+                                      symptoms: int = 50, seed: int = 1234, train_percent: int = 80,
+                                      settings: models.NaiveBayesSettings = models.NaiveBayesSettings()) -> DataFrame:
+    """Naive Bayes on the ``symptoms`` most telling symptoms, next to the model on all of them.
+
+    Both models share rows, classes and split.  Writes the kept symptoms under
+    ``selected_symptoms/``, the models' outputs under ``all_symptoms/`` and ``selected/``,
+    and returns the metrics row with the accuracy that the smaller feature set costs.
+    """
+    run = _prepare(spark, sheet_path, output_dir, k, seed, train_percent)
+    names = run.layout.features
+    kept = write_parquet(profiles.select_top(profiles.chi_square(run.prepared, names), symptoms),
+                         f"{output_dir}/selected_symptoms")
+    positions = sorted(r["feature_index"] for r in kept.select("feature_index").collect())
+    narrow = run.prepared.withColumn("features", F.array(*[F.col("features")[i] for i in positions]))
+    smaller = replace(run, prepared=narrow, layout=replace(run.layout, features=tuple(names[i] for i in positions)))
+    full = train_and_evaluate(run, NAIVE_BAYES, settings, f"{output_dir}/all_symptoms").metrics.first()
+    result = train_and_evaluate(smaller, "naive_bayes_selected", settings, f"{output_dir}/selected")
+    full_accuracy = F.lit(full["accuracy"]).cast("double")
+    return write_parquet(result.metrics.select(
+        "model", F.lit(len(positions)).alias("n_features"), "n_train", "n_test", *metrics.METRIC_COLUMNS,
+        full_accuracy.alias("full_accuracy"), (full_accuracy - F.col("accuracy")).alias("accuracy_loss")),
+        f"{output_dir}/comparison")
 
 
 def decision_tree_disease_job(spark: SparkSession, sheet_path: str, output_dir: str, k: int = 10,

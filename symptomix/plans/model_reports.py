@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from symptomix.functions.split import TRAIN
 from symptomix.operators import metrics, models, naive_bayes
+from symptomix.operators.versions import latest_by_case
 from symptomix.plans import jobs, scoring
 from symptomix.session import new_run_dir
 from symptomix.sources.tables import CASE_SHEET
@@ -65,6 +66,20 @@ def naive_bayes_all_classes_job(spark: SparkSession, tables_dir: str) -> DataFra
     return run.metrics
 
 
+def naive_bayes_selected_symptoms_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What training on the 50 most telling symptoms costs in accuracy."""
+    return jobs.naive_bayes_selected_symptoms_job(
+        spark, _sheet_path(tables_dir), new_run_dir(spark, "naive_bayes_selected_symptoms_job"))
+
+
+def clinic_accuracy_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Naive Bayes test accuracy per sending clinic, to spot clinics the model serves badly."""
+    predictions = _naive_bayes(spark, tables_dir).predictions
+    sheet = spark.read.parquet(_sheet_path(tables_dir))
+    clinics = latest_by_case(sheet.select("case_id", "received_at", "clinic_id")).select("case_id", "clinic_id")
+    return metrics.accuracy_by(predictions.join(clinics, "case_id"), "clinic_id")
+
+
 def naive_bayes_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class priors and per-symptom log probabilities of the fitted Naive Bayes model."""
     run = _naive_bayes(spark, tables_dir)

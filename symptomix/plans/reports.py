@@ -283,5 +283,6 @@ def intake_csv_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 def naive_bayes_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metrics row of Naive Bayes trained on the raw intake CSV rows."""
     from symptomix.plans import intake
-    run = intake.naive_bayes_csv_job(_lines(spark, tables_dir), new_run_dir(spark, "naive_bayes_csv_job"))
+    run = intake.naive_bayes_csv_job(spark, f"{tables_dir.rstrip('/')}/{SHEET_LINES}.parquet",
+                                     new_run_dir(spark, "naive_bayes_csv_job"))
     return run.metrics
