@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from symptomix.operators import models, profiles
 from symptomix.plans import intake, jobs
 from symptomix.plans import model_reports as M
 from symptomix.plans import reports as R
@@ -99,3 +101,64 @@ def test_job_reads_csv_files(spark, tmp_path):
     row = run.metrics.first()
     assert row["n_train"] + row["n_test"] == 80 and row["accuracy"] == 1.0
     assert spark.read.parquet(str(tmp_path / "run" / "confusion")).count() == 2
+
+
+def test_softmax_predictions_follow_from_coefficients(spark, tiny, tmp_path, monkeypatch):
+    """The weakly regularised model, whose coefficients are not all zero, is worked out again in NumPy."""
+    run = jobs.logistic_disease_job(spark, f"{tiny}/case_sheet.parquet", str(tmp_path / "run"), settings=models.TUNED_LOGISTIC)
+    monkeypatch.setattr(jobs, "logistic_disease_job", lambda *args, **kwargs: run)
+    terms = M.logistic_coefficients(spark, tiny).collect()
+    names = {r["class_id"]: r["diagnosis"] for r in run.prepared.dictionary.collect()}
+    features = run.prepared.layout.features
+    weights = np.zeros((len(names), len(features) + 1))
+    for r in terms:
+        assert r["diagnosis"] == names[r["class_id"]]
+        assert r["term"] == ("(intercept)" if r["feature_index"] < 0 else features[r["feature_index"]])
+        weights[int(r["class_id"]), r["feature_index"]] = r["coefficient"]
+    assert len(terms) == weights.size and np.count_nonzero(weights[:, :-1])
+
+    tests = {r["case_id"]: r for r in run.prepared.split("test").collect()}
+    found = M.logistic_predictions(spark, tiny).collect()
+    assert len(found) == len(tests) and {r["case_id"] for r in found} == set(tests)
+    for r in found:
+        scores = np.exp(weights @ np.append(tests[r["case_id"]]["features"], 1.0))
+        assert r["class_id"] == tests[r["case_id"]]["class_id"]
+        assert r["probability"] == pytest.approx(scores.max() / scores.sum())
+        assert scores[int(r["predicted_class_id"])] == pytest.approx(scores.max())
+
+
+def test_weak_penalty_beats_strong_one(spark, tiny):
+    strong, weak = M.logistic_disease_job(spark, tiny).first(), M.logistic_tuned_disease_job(spark, tiny).first()
+    assert (strong["model"], weak["model"]) == ("logistic", "logistic_tuned")
+    assert (strong["n_train"], strong["n_test"]) == (weak["n_train"], weak["n_test"])
+    assert weak["accuracy"] > strong["accuracy"]
+
+
+def test_tree_predicts_the_majority_of_each_leaf(spark, tiny, tmp_path, monkeypatch):
+    run = jobs.decision_tree_disease_job(spark, f"{tiny}/case_sheet.parquet", str(tmp_path / "run"))
+    monkeypatch.setattr(jobs, "decision_tree_disease_job", lambda *args, **kwargs: run)
+    tree = run.model.stages[-1]
+    assert 1 <= tree.depth <= 5
+    leaves = defaultdict(Counter)
+    train = models.with_vector(run.prepared.split("train")).select("class_id", "vector").collect()
+    leaf = lambda vector: tuple(tree.predictProbability(vector))
+    for r in train:
+        leaves[leaf(r["vector"])][r["class_id"]] += 1
+    names = {r["class_id"]: r["diagnosis"] for r in run.prepared.dictionary.collect()}
+    tests = {r["case_id"]: r for r in models.with_vector(run.prepared.split("test")).collect()}
+    found = M.decision_tree_predictions(spark, tiny).collect()
+    assert len(found) == len(tests)
+    for r in found:
+        votes = leaves[leaf(tests[r["case_id"]]["vector"])]
+        assert votes[r["predicted_class_id"]] == max(votes.values())
+        assert r["class_id"] == tests[r["case_id"]]["class_id"] and r["predicted_diagnosis"] == names[r["predicted_class_id"]]
+    assert run.metrics.first()["accuracy"] == pytest.approx(sum(r["class_id"] == r["predicted_class_id"] for r in found) / len(found))
+
+
+def test_profiles_under_several_diagnoses(spark):
+    """Made-up cases: one profile with a clear favourite, one with a tie, two with a single diagnosis."""
+    cases = [("flu", [1, 0, 1])] * 3 + [("cold", [1, 0, 1]), ("mumps", [0, 0, 0]), ("cold", [0, 0, 0]),
+             ("flu", [0, 1, 0]), ("flu", [0, 1, 0]), ("cold", [1, 1, 1])]
+    kept = spark.createDataFrame(cases, "diagnosis string, flags array<tinyint>")
+    found = profiles.conflicting_profiles(kept, ("rash", "fever", "cough")).collect()
+    assert sorted(map(tuple, found)) == [([], 2, 2, "cold", 0.5), (["cough", "rash"], 4, 2, "flu", 0.75)]
