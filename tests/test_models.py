@@ -157,3 +157,21 @@ def test_naive_bayes_reports_match_sql(spark, sf001, name):
     from symptomix.plans import expected_sql as X
     from symptomix.plans import model_reports as M
     assert_same(rows_of(getattr(M, name)(spark, sf001)), duck(sf001, getattr(X, name.upper())))
+
+
+def test_ranks_of_a_large_input_with_a_carried_column(spark):
+    from symptomix.operators.ordering import rank_with_totals
+    n = 1_500_000
+    rows = spark.range(n, numPartitions=6).select(F.xxhash64("id").alias("v"), "id", F.concat(F.lit("case "), "id").alias("note"))
+    ranked = rank_with_totals(rows, [F.col("v").asc(), F.col("id").asc()])
+    found = ranked.agg(F.count("*"), F.count_distinct("rank"), F.min("rank"), F.max("rank")).first()
+    assert tuple(found) == (n, n, 1, n)
+
+
+def test_auc_of_billions_of_rows(spark):
+    """Made-up counts: 4 billion rows a side, of which a quarter of the positives tie with the negatives."""
+    from symptomix.operators.metrics import auc_from_counts
+    counts = spark.createDataFrame([(0.1, 0, 3 * 10**9), (0.5, 10**9, 10**9), (0.9, 3 * 10**9, 0)], "score double, pos long, neg long")
+    row = auc_from_counts(counts, group=()).first()
+    assert (row["n_pos"], row["n_neg"]) == (4 * 10**9, 4 * 10**9)
+    assert row["auc"] == pytest.approx((3 * 4 + 1 * 3 + 0.5) / 16)
