@@ -14,7 +14,7 @@ from symptomix.llm.bpe import Tokenizer
 from symptomix.llm.exact_dedup import drop_exact_copies
 from symptomix.llm.language_id import UNKNOWN, fit, language_of
 from symptomix.llm.near_dedup import drop_near_copies
-from symptomix.llm.queries import with_mix
+from symptomix.llm.queries import with_whole_mix
 from symptomix.session import new_run_dir
 
 
@@ -35,8 +35,8 @@ def near_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that domains, languages and sources get their weights."""
-    mixed = with_mix(docs).where("copies > 0").select(F.col("doc_id").alias("id"), F.sequence(F.lit(1), F.col("copies")).alias("turns"))
+    """Repeat documents so that curated sources get their weight; none is left out."""
+    mixed = with_whole_mix(docs).where("copies > 0").select(F.col("doc_id").alias("id"), F.sequence(F.lit(1), F.col("copies")).alias("turns"))
     rows = docs.select("doc_id", F.struct(*docs.columns).alias("doc")).join(mixed, F.col("doc_id") == F.col("id"))
     return rows.select("doc", F.explode("turns")).select("doc.*")
 

@@ -23,7 +23,19 @@ def path(levels: list[str]) -> Column:
     return F.to_json(F.struct(*levels)) if levels else F.lit("{}")
 
 
-def node_budgets(sizes: DataFrame, levels: list[str], weights: dict[tuple[str, ...], float], budget: float, epochs: int) -> DataFrame:
+def whole_budget(sizes: dict[str, int], weights: dict[str, float], epochs: int = 2) -> float:
+    """The smallest budget that reaches the weights without leaving out any document.
+
+    ``sizes`` has the tokens of each top-level node.  The node that is largest for its weight
+    gets one whole epoch, the others are repeated up to their weight or to ``epochs``.
+    """
+    level = max((n / weights[k] for k, n in sizes.items()), default=0.0)
+    # A trifle more, so that rounding doesn't leave out the last document of a very large node.
+    return (1 + 1e-12) * sum(min(epochs * n, weights[k] * level) for k, n in sizes.items())
+
+
+def node_budgets(sizes: DataFrame, levels: list[str], weights: dict[tuple[str, ...], float], budget: float, epochs: int,
+                 by_size: bool = False) -> DataFrame:
     """Budget of each leaf.  ``sizes`` has the levels and ``tokens``, one row per leaf.
 
     Siblings share by weight.  Sorted by how soon they fill up, those that fill before the
@@ -36,7 +48,8 @@ def node_budgets(sizes: DataFrame, levels: list[str], weights: dict[tuple[str, .
     for depth in range(1, len(levels) + 1):
         nodes = sizes.groupBy(path(levels[:depth - 1]).alias("parent"), path(levels[:depth]).alias("node"), F.lit(depth).alias("depth")).agg(
             (F.sum("tokens") * epochs).cast("double").alias("most"))
-        nodes = nodes.withColumn("weight", F.coalesce(weight[F.col("node")], F.lit(1.0)) if named else F.lit(1.0)).where("weight > 0")
+        unnamed = F.col("most") if by_size else F.lit(1.0)
+        nodes = nodes.withColumn("weight", F.coalesce(weight[F.col("node")], unnamed) if named else unnamed).where("weight > 0")
         family = W.partitionBy("parent")
         order = family.orderBy(F.col("most") / F.col("weight"), "node")
         before, onwards = order.rowsBetween(W.unboundedPreceding, -1), order.rowsBetween(0, W.unboundedFollowing)
@@ -50,18 +63,18 @@ def node_budgets(sizes: DataFrame, levels: list[str], weights: dict[tuple[str, .
 
 
 def mix(docs: DataFrame, levels: list[str], weights: dict[tuple[str, ...], float], budget: float,
-        tokens: str = "n_tokens", epochs: int = 2, seed: int = 1) -> DataFrame:
+        tokens: str = "n_tokens", epochs: int = 2, seed: int = 1, by_size: bool = False) -> DataFrame:
     """All rows of ``docs`` with one more column, ``copies``: how often the mix holds the row.
 
     ``weights`` maps paths such as ("web",) or ("web", "en") to weights among siblings; a
-    path that isn't named weighs 1, and one that weighs 0 gets nothing.  ``budget`` is in
-    tokens.  Nulls in a level are a value of their own, rows without tokens are never
+    path that isn't named weighs 1, or with ``by_size`` as much as it holds, and one that
+    weighs 0 gets nothing.  ``budget`` is in tokens.  Nulls in a level are a value of their own, rows without tokens are never
     taken, and an empty table gives an empty mix.  ``docs`` needs ``doc_id``.
     """
     row = docs.select(F.struct(*docs.columns).alias("row"), path(levels).alias("leaf"),
                       F.coalesce(F.col(tokens), F.lit(0)).cast("long").alias("tokens"))
     sizes = docs.groupBy(*levels).agg(F.sum(tokens).alias("tokens")).where("tokens > 0")
-    leaves = sizes.select(path(levels).alias("leaf"), "tokens").join(node_budgets(sizes, levels, weights, budget, epochs), "leaf")
+    leaves = sizes.select(path(levels).alias("leaf"), "tokens").join(node_budgets(sizes, levels, weights, budget, epochs, by_size), "leaf")
     # Rounding could leave a full leaf a fraction of a token short of its last epoch.
     leaves = leaves.select("leaf", F.floor((F.col("budget") + 1e-3) / F.col("tokens")).alias("whole"), "budget", "tokens").select(
         "leaf", "whole", (F.col("budget") + 1e-3 - F.col("whole") * F.col("tokens")).alias("part"))

@@ -9,7 +9,7 @@ from symptomix.functions.frames import write_parquet
 from symptomix.llm.bpe import Tokenizer
 from symptomix.llm.exact_dedup import duplicate_groups
 from symptomix.llm.language_id import fit, language_of
-from symptomix.llm.mixing import mix
+from symptomix.llm.mixing import mix, whole_budget
 from symptomix.llm.near_dedup import near_duplicates
 from symptomix.llm.sharding import assign_shards
 from symptomix.llm.substring_dedup import remove_repeated_passages
@@ -51,22 +51,34 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
 
 
-def with_mix(docs: DataFrame) -> DataFrame:
-    """How often each document occurs in a training mix that prefers curated sources to the crawl.
+def token_counts(docs: DataFrame) -> DataFrame:
+    """Columns doc_id, lang, source, n_tokens, domain.
 
-    Columns: doc_id, lang, source, n_tokens, domain, copies.  Words are counted once, and the
-    counts are written to the shared folder, since every level of the tree needs them.
+    Words are counted once, and the counts are written to the shared folder, since every
+    level of the tree needs them.
     """
     counts = write_parquet(docs.select("doc_id", "lang", "source", word_count(F.col("text")).alias("n_tokens")),
                            new_run_dir(docs.sparkSession, "token_counts"))
-    total = counts.agg(F.sum("n_tokens")).first()[0] or 0
-    domain = F.when(F.col("source") == CRAWL, "crawl").otherwise("curated")
-    return mix(counts.withColumn("domain", domain), LEVELS, WEIGHTS, budget=MIX_TOKENS * total)
+    return counts.withColumn("domain", F.when(F.col("source") == CRAWL, "crawl").otherwise("curated"))
+
+
+def with_whole_mix(docs: DataFrame) -> DataFrame:
+    """How often each document occurs in a training mix that prefers curated sources to the crawl.
+
+    No document is left out: curated ones are repeated until they have their weight.  Inside
+    a domain, languages and sources keep their own proportions.  Columns: those of
+    ``token_counts`` and copies.
+    """
+    counts = token_counts(docs)
+    sizes = {r["domain"]: r["n"] for r in counts.groupBy("domain").agg(F.sum("n_tokens").alias("n")).collect()}
+    return mix(counts, LEVELS, WEIGHTS, budget=whole_budget(sizes, {k[0]: w for k, w in WEIGHTS.items()}), by_size=True)
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each document occurs in a mix of 80 % of the corpus's size, 70 % of it curated."""
-    return with_mix(table(spark, tables_dir, "documents"))
+    counts = token_counts(table(spark, tables_dir, "documents"))
+    total = counts.agg(F.sum("n_tokens")).first()[0] or 0
+    return mix(counts, LEVELS, WEIGHTS, budget=MIX_TOKENS * total)
 
 
 def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ def test_stages(spark, data_root, docs, no_docs):
                 assert left.select("doc_id", "text").exceptAll(before.select("doc_id", "text").join(spark.range(2).select(), how="cross")).count() == 0
             if name == "language":
                 assert left.count() == before.where(r"text rlike '\\p{L}'").count()
+            if name == "mix":
+                assert left.select("doc_id").distinct().count() == before.count()
             if name == "near_dedup":
                 assert left.where("text like '%changed%'").count() == given.limit(1).count()
         assert left.count() == before.count()

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from symptomix.llm.mixing import mix, node_budgets
+from symptomix.llm.mixing import mix, node_budgets, whole_budget
 from symptomix.llm.sharding import assign_shards
 
 
@@ -79,6 +79,17 @@ def test_mix_takes_whole_epochs_and_a_prefix(docs):
             assert max(copies) - min(copies) <= 1
 
 
+@pytest.mark.parametrize("crawl", [100, 3000, 90_000])
+def test_whole_mix_leaves_nothing_out(spark, crawl):
+    docs = spark.range(crawl + 3000).selectExpr("id as doc_id", f"if(id < {crawl}, 'crawl', 'curated') as domain", "if(id % 50 = 0, 'de', 'en') as lang", "7L as n_tokens")
+    sizes, weights = {"crawl": 7 * crawl, "curated": 21_000}, {"crawl": 0.3, "curated": 0.7}
+    found = mix(docs, ["domain", "lang"], {(k,): w for k, w in weights.items()}, whole_budget(sizes, weights), by_size=True)
+    copies = {r["domain"]: (r["low"], r["n"]) for r in found.groupBy("domain").agg(F.min("copies").alias("low"), F.sum("copies").alias("n")).collect()}
+    assert min(low for low, _ in copies.values()) >= 1
+    expected = {100: (200, 3000), 3000: (3000, 6000), 90_000: (90_000, 6000)}[crawl]  # at most two epochs
+    assert (copies["crawl"][1], copies["curated"][1]) == pytest.approx(expected, abs=2)
+
+
 def test_mix_of_nothing(no_docs, docs):
     assert mix(no_docs.withColumn("n_tokens", no_docs.n_chars), ["lang"], {}, 100).count() == 0
     assert mix(docs.withColumn("n_tokens", docs.n_chars), ["lang"], {}, 0).where("copies > 0").count() == 0
