@@ -11,12 +11,19 @@ are often like the original but not like each other.  Candidates are confirmed o
 sets, and confirmed links are joined into components.  Buckets still split between
 components then get their next centres, until a pass over all of them finds no new link.
 
+That leaves documents which are like each other but like no centre, as among many documents
+of one template.  All members of buckets still split are therefore divided anew by their
+rarest shingles.  Two sets as alike as asked must share one of these (prefix filtering), so
+comparing the pairs that do, and are in different components, misses none.
+
 Documents with equal sets are folded into one node first: thousands of copies cost as
 much as one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -32,6 +39,8 @@ BANDS, ROWS = 21, 6
 BINS = BANDS * ROWS
 # For each bin, the order in which it looks for a filled bin when it is empty.
 BORROW = np.random.default_rng(7).permuted(np.tile(np.arange(BINS), (BINS, 1)), axis=1)
+# Counters for how common shingles are; a shingle's counter is given by its highest bits.
+COUNTER_BITS = 20
 EDGES = np.array([(b << 64) // BINS for b in range(BINS)], np.uint64)
 
 
@@ -85,6 +94,78 @@ def similar(percent: int):
     return F.pandas_udf(compare, "boolean")
 
 
+def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs (node, centre) whose texts are alike, as links (a, b)."""
+    return (pairs.join(texts.select(F.col("doc_id").alias("node"), F.col("text").alias("node_text")), "node")
+            .join(texts.select(F.col("doc_id").alias("centre"), F.col("text").alias("centre_text")), "centre")
+            .where(similar(percent)("node_text", "centre_text")).select(F.col("node").alias("a"), F.col("centre").alias("b")))
+
+
+def counter_of(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+
+
+def shingle_counters(texts: DataFrame) -> np.ndarray:
+    """How many texts hold the shingles of each counter."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(1 << COUNTER_BITS, np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                np.add.at(total, counter_of(shingle_set(text)), 1)
+        used = np.flatnonzero(total)
+        yield pd.DataFrame({"counter": used, "n": total[used]})
+
+    found = texts.select("text").mapInPandas(count, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counters = np.zeros(1 << COUNTER_BITS, np.int64)
+    counters[found["counter"].to_numpy()] = found["n"].to_numpy()
+    return counters
+
+
+def rarest_shingles(texts: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each text: the columns of ``texts`` but text, n, place, shingle.
+
+    There are so many that an equally large or smaller text without any of them among its own
+    can't be alike.  The counters only make the order good; any fixed order gives all pairs.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(shingle_counters(texts))
+
+    def rarest(column: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text in column:
+            shingles = shingle_set(text)
+            n = len(shingles)
+            order = np.argsort(shared.value[counter_of(shingles)], kind="stable")
+            rows.append((n, shingles[order[:n - -(-percent * n // 100) + 1]].view(np.int64)))
+        return pd.DataFrame(rows, columns=["n", "shingles"])
+
+    about = F.pandas_udf(rarest, "n long, shingles array<long>")
+    others = [c for c in texts.columns if c != "text"]
+    return texts.select(*others, about("text").alias("s")).select(*others, "s.n", F.posexplode("s.shingles").alias("place", "shingle"))
+
+
+def pairs_by_rare_shingles(members: DataFrame, texts: DataFrame, percent: int, run_dir: str) -> DataFrame:
+    """All pairs (node, centre) of different groups that can be alike, given columns node, node_group.
+
+    The smaller set of a pair needs fewer of its shingles (``leads``).  Of a shingle's largest
+    group no two members are joined, so a large family costs no more than its size.
+    """
+    left = members.select("node", "node_group").distinct().join(texts.withColumnRenamed("doc_id", "node"), "node")
+    rare = write_parquet(rarest_shingles(left, percent), f"{run_dir}/rare_shingles")
+    leads = (100 + percent) * (F.col("n") - F.col("place")) >= 2 * percent * F.col("n")
+    groups = rare.groupBy("shingle", "node_group").agg(F.count("*").alias("size"), F.max(leads).alias("leads"))
+    split = (groups.groupBy("shingle").agg(F.max_by("node_group", F.struct("size", "node_group")).alias("largest"), F.count("*").alias("groups"), F.max("leads").alias("led"))
+             .where("groups > 1 and led").select("shingle", "largest"))
+    rare = write_parquet(rare.join(split, "shingle").select("shingle", "node", "node_group", "n", "place", leads.alias("leads"), (F.col("node_group") == F.col("largest")).alias("in_largest")),
+                         f"{run_dir}/split_shingles")
+    a, b = rare.where("leads").alias("a"), rare.alias("b")
+    alike = F.expr(f"""a.shingle = b.shingle and a.node_group <> b.node_group and (a.n < b.n or a.n = b.n and a.node < b.node)
+        and 100 * a.n >= {percent} * b.n and {100 + percent} * least(a.n - a.place, b.n - b.place) >= {percent} * (a.n + b.n)""")
+    pairs = a.where("not in_largest").join(b, alike).select("a.node", F.col("b.node").alias("centre")).union(
+        a.where("in_largest").join(b.where("not in_largest"), alike).select("a.node", F.col("b.node").alias("centre")))
+    return pairs.distinct()
+
+
 def components(links: DataFrame, run_dir: str) -> DataFrame:
     """Map every linked node to the smallest node it can reach: columns node, root.
 
@@ -133,12 +214,9 @@ def linked_groups(nodes: DataFrame, texts: DataFrame, percent: int, run_dir: str
         compared = members.join(centres, "bucket")
         pairs = (compared.select("node", "node_group", F.inline("centres"))
                  .where("node_group <> centre_group").select("node", "centre").distinct())
-        found = (pairs.join(texts.select(F.col("doc_id").alias("node"), F.col("text").alias("node_text")), "node")
-                 .join(texts.select(F.col("doc_id").alias("centre"), F.col("text").alias("centre_text")), "centre")
-                 .where(similar(percent)("node_text", "centre_text")).select(F.col("node").alias("a"), F.col("centre").alias("b")))
-        found = write_parquet(found, f"{run_dir}/found_{step}")
+        found = write_parquet(confirmed(pairs, texts, percent), f"{run_dir}/found_{step}")
         if found.isEmpty():
-            return roots
+            break
         links = found if links is None else links.union(found)
         roots = components(links, f"{run_dir}/components_{step}")
         grouped = (compared.join(roots, "node", "left")
@@ -148,6 +226,10 @@ def linked_groups(nodes: DataFrame, texts: DataFrame, percent: int, run_dir: str
                  .where("low < high").select("bucket"))
         members = write_parquet(grouped.join(split, "bucket", "left_semi"), f"{run_dir}/members_{step}")
         step += 1
+    found = write_parquet(confirmed(pairs_by_rare_shingles(members, texts, percent, run_dir), texts, percent), f"{run_dir}/found_last")
+    if found.isEmpty():
+        return roots
+    return components(found if links is None else links.union(found), f"{run_dir}/components_last")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:

@@ -112,3 +112,17 @@ def test_edited_copies_meet_through_their_original(spark):
         rows.append((doc_id, " ".join(words)))
     found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 85)
     assert {r["component_id"] for r in found.collect()} == {0}
+
+
+def test_pairs_among_documents_of_one_template(spark):
+    """Made-up forms, filled in differently: only 200 and 201 are alike, and they meet in crowded buckets only."""
+    rng = random.Random(0)
+    slots = range(5, 395, 6)
+    rows = []
+    for doc_id in range(400):
+        words = [f"word{i}" for i in range(400)]
+        for at in {200: slots[:3], 201: slots[3:6]}.get(doc_id) or rng.sample(slots[6:], 7):
+            words[at] = f"entry{rng.randrange(10**9)}"
+        rows.append((doc_id, " ".join(words)))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 85)
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {d: 200 if d == 201 else d for d in range(400)}
