@@ -103,5 +103,22 @@ def test_tool_calls(spark):
         '{"content":"","role":"system"}', '{"content":"hello","role":"user"}', '{"content":"{not json","role":"assistant"}']
 
 
+def test_no_message_is_lost(spark):
+    """The chat below is made up for this test."""
+    call = lambda text: {"id": "a", "name": "say", "arguments": {"text": text}}
+    said = lambda **fields: json.dumps(fields)
+    chat = [
+        (1, 1, "assistant", said(tool_calls=[call("x")])), (1, 1, "assistant", said(tool_calls=[call("x")])), (1, 1, "assistant", said(tool_calls=[call("y")])),
+        (1, 2, "tool", said(tool_call_id="a", content="1")), (1, 2, "tool", said(tool_call_id="a", content="1")), (1, 2, "tool", said(tool_call_id="a", content="2")),
+        (2, 1, "assistant", said(tool_calls=[])), (2, 2, "assistant", said(content="done", tool_calls=[])),
+        (2, 3, "assistant", said(content="I will look", tool_calls=[call("z")])),
+    ]
+    found = format_chats(spark.createDataFrame(chat, "conv_id long, turn long, role string, text string"), SCHEMAS).collect()
+    rows = sorted((r["conv_id"], r["turn"], r["position"], r["status"], json.loads(r["json"]).get("result") or json.loads(r["json"]).get("content")) for r in found)
+    assert rows == [
+        (1, 1, 0, "ok", "1"), (1, 1, 0, "repeated_id", None), (1, 1, 0, "repeated_id", None), (1, 2, 0, "repeated_result", "1"), (1, 2, 0, "repeated_result", "2"),
+        (2, 1, 0, "message", '{"tool_calls": []}'), (2, 2, 0, "message", "done"), (2, 3, -1, "message", "I will look"), (2, 3, 0, "no_result", None)]
+
+
 def test_no_chats(spark):
     assert format_chats(spark.createDataFrame([], "conv_id long, turn long, role string, text string"), SCHEMAS).count() == 0
