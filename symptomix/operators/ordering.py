@@ -22,7 +22,7 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
 
 def rank_with_totals(df: DataFrame, order: list[Column], sums: tuple[str, ...] = (),
                      group: tuple[str, ...] = (), rank_col: str = "rank",
-                     partitions: int | None = None) -> DataFrame:
+                     partitions: int | None = None, rank_type: str = "int") -> DataFrame:
     """Add a 1-based ``rank`` in ``order``, and ``running_<c>`` and ``total_<c>`` per ``sums`` column.
 
     ``order`` must be a total order (add a unique tie-break), so ranks have no ties
@@ -50,7 +50,7 @@ def rank_with_totals(df: DataFrame, order: list[Column], sums: tuple[str, ...] =
         *[F.coalesce(F.sum(f"_t_{c}").over(earlier), F.lit(0)).alias(f"_offset_{c}") for c in sums],
         *[F.sum(f"_t_{c}").over(whole).alias(f"total_{c}") for c in sums])
     out = ranked.join(F.broadcast(offsets), ["_range", *group])
-    out = out.withColumn(rank_col, (F.col("_rank_offset") + F.col("_local_rank")).cast("int"))
+    out = out.withColumn(rank_col, (F.col("_rank_offset") + F.col("_local_rank")).cast(rank_type))
     for c in sums:
         out = out.withColumn(f"running_{c}", F.col(f"_offset_{c}") + F.col(f"_local_{c}"))
     helpers = ["_range", "_local_rank", "_rank_offset",
