@@ -13,6 +13,7 @@ from symptomix.llm.mixing import mix, whole_budget
 from symptomix.llm.near_dedup import near_duplicates
 from symptomix.llm.sharding import assign_shards
 from symptomix.llm.substring_dedup import remove_repeated_passages
+from symptomix.llm.target_sampling import resample
 from symptomix.llm.vector_search import top_matches
 from symptomix.llm.warc import read_archives, write_archives
 from symptomix.session import new_run_dir
@@ -113,3 +114,8 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_run_dir(spark, "archives")
     write_archives(table(spark, tables_dir, "pages"), folder)
     return read_archives(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw a tenth of the documents, those most like the benchmark's texts first."""
+    return resample(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
