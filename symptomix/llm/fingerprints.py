@@ -7,14 +7,18 @@ that share a passage of GRAM + WINDOW - 1 characters share at least one chosen h
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from symptomix.llm.words import MULTIPLIER, mixed
 
 GRAM, WINDOW = 16, 32
+LOT = 200  # texts whose fingerprints are handed over at once
 INVERSE = np.uint64(pow(int(MULTIPLIER), -1, 1 << 64))
 LOW = np.uint64(0xFFFFFFFF)
 HALF = np.uint64(32)
@@ -55,15 +59,31 @@ def winnow(text: str | None, gram: int = GRAM, window: int = WINDOW) -> tuple[np
     return chosen >> HALF, LOW - (chosen & LOW)
 
 
-def fingerprint(text: Column | str, gram: int = GRAM, window: int = WINDOW) -> Column:
-    """A text's chosen hashes and positions: array<struct<hash: long, position: long>>; empty for null."""
+def chosen(texts: pa.Array, gram: int, window: int) -> pa.Array:
+    """The fingerprints of a lot of texts."""
+    found = [winnow(text.as_py(), gram, window) for text in texts]
+    ends = np.cumsum([0, *(len(hashes) for hashes, _ in found)])
+    parts = [np.concatenate([f[i] for f in found]).view(np.int64) for i in (0, 1)]
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays([pa.array(p) for p in parts], ["hash", "position"]))
+
+
+def with_fingerprints(rows: DataFrame, columns: list[str], gram: int = GRAM, window: int = WINDOW) -> DataFrame:
+    """``rows`` with a fingerprint in place of each of the text ``columns``.
+
+    A fingerprint is an array<struct<hash: long, position: long>>, in order of position and empty
+    for a null.  Fingerprints are handed over in small lots, so memory doesn't grow with a batch.
+    """
+    kind = rows.sparkSession.createDataFrame([], "f array<struct<hash: long, position: long>>").schema["f"].dataType
+    schema = StructType([StructField(f.name, kind) if f.name in columns else f for f in rows.schema])
 
-    def choose(texts: pd.Series) -> pd.DataFrame:
-        found = [winnow(t, gram, window) for t in texts]
-        return pd.DataFrame({"hash": [h.view(np.int64) for h, _ in found], "position": [p.view(np.int64) for _, p in found]})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), LOT):
+                part = batch.slice(at, LOT)
+                yield pa.RecordBatch.from_arrays([chosen(c, gram, window) if name in columns else c
+                                                  for name, c in zip(part.schema.names, part.columns)], names=part.schema.names)
 
-    chosen = F.pandas_udf(choose, "hash array<long>, position array<long>")(text)
-    return F.arrays_zip(chosen["hash"], chosen["position"])
+    return rows.mapInArrow(run, schema)
 
 
 def likeness(a: Column | str, b: Column | str) -> Column:

@@ -5,7 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from symptomix.llm.fingerprints import as_text, fingerprint, gram_hashes, likeness, winnow
+from symptomix.llm.fingerprints import as_text, gram_hashes, likeness, winnow, with_fingerprints
 
 
 def plain(text, gram, window):
@@ -39,10 +39,11 @@ def test_long_enough_common_passages_share_a_hash():
 
 
 def test_likeness(docs, no_docs):
-    chosen = docs.select("text", fingerprint("text").alias("own"), fingerprint(F.concat("text", F.lit(" and more"))).alias("longer"))
+    texts = docs.select("text", F.col("text").alias("own"), F.concat("text", F.lit(" and more")).alias("longer"))
+    chosen = with_fingerprints(texts, ["own", "longer"])
     rows = chosen.select("text", likeness("own", "own").alias("same"), likeness("own", "longer").alias("near"), as_text("own").alias("t")).collect()
     assert all(r["same"] == 1.0 and 0 <= r["near"] <= 1 for r in rows)
     assert all(r["near"] > 0.5 for r in rows if len(r["text"] or "") > 300 and len(set(r["text"])) > 1)
     assert len({(r["text"] or "", r["t"]) for r in rows}) == len({r["text"] or "" for r in rows})
     assert all((r["t"] == "") == (not r["text"]) for r in rows)
-    assert no_docs.select(as_text(fingerprint("text"))).count() == 0
+    assert with_fingerprints(no_docs, ["text"]).select(as_text("text")).count() == 0
