@@ -87,7 +87,7 @@ def summary_metrics(pairs: DataFrame, negative: float = 0.0) -> DataFrame:
     """One row: n_test, accuracy, weighted precision, recall, F1 and the class-id ROC-AUC."""
     figures = class_figures(pairs)
     weighted = figures.agg(
-        F.sum("support").alias("n_test"),
+        F.coalesce(F.sum("support"), F.lit(0)).alias("n_test"),
         F.sum("tp").alias("_tp"),
         F.sum(F.col("support") * F.col("precision")).alias("_wp"),
         F.sum(F.col("support") * F.coalesce(F.col("recall"), F.lit(0.0))).alias("_wr"),

@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, LogisticRegression,
                                        NaiveBayes)
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from symptomix.functions.sql import number_array
@@ -79,6 +79,14 @@ def fit(settings, train: DataFrame) -> PipelineModel:
     return Pipeline(stages=[estimator(settings)]).fit(with_vector(train))
 
 
+def save(model: PipelineModel, labels: list[float] | None, output_dir: str) -> None:
+    """Write a fitted pipeline and, where its outputs are positions, the training labels."""
+    model.write().save(f"{output_dir}/model")
+    if labels is not None:
+        spark = SparkSession.active()
+        spark.createDataFrame([(v,) for v in labels], "class_id double").write.parquet(f"{output_dir}/model_labels")
+
+
 def training_labels(train: DataFrame) -> list[float]:
     """Distinct class ids present in training, ascending (at most the dictionary size)."""
     return sorted(r[0] for r in train.select(LABEL).distinct().collect())

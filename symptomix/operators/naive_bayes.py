@@ -14,6 +14,11 @@ with smoothing ``a``, N rows, K classes present, D features and s_c = sum_j s_cj
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,3 +55,64 @@ def parameters(stats: DataFrame, feature_names: list[str] | tuple[str, ...],
     labels = F.broadcast(dictionary.select("class_id", "diagnosis"))
     return out.join(labels, "class_id").select(
         "class_id", "diagnosis", "feature_index", "feature_name", "log_prior", "log_theta")
+
+
+@dataclass(frozen=True)
+class GroupedStatistics:
+    """The statistics of each group of rows, such as a month or a fold.
+
+    A model of several groups needs only their sums, so one aggregation serves many models.
+    """
+
+    groups: list             # ascending
+    class_ids: list[float]   # ascending
+    counts: np.ndarray       # rows by group and class
+    sums: np.ndarray         # feature sums by group, class and feature
+
+    def running(self) -> GroupedStatistics:
+        """Each group with all groups before it."""
+        return replace(self, counts=self.counts.cumsum(axis=0), sums=self.sums.cumsum(axis=0))
+
+    def others(self) -> GroupedStatistics:
+        """All groups but each group itself."""
+        return replace(self, counts=self.counts.sum(axis=0) - self.counts, sums=self.sums.sum(axis=0) - self.sums)
+
+    def model(self, group: int, smoothing: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
+        """log_prior by class and log_theta by class and feature; a class without rows is never predicted."""
+        n, sums = self.counts[group], self.sums[group]
+        prior = np.full(len(n), -np.inf)
+        seen = n > 0
+        prior[seen] = np.log((n[seen] + smoothing) / (n.sum() + seen.sum() * smoothing))
+        return prior, np.log((sums + smoothing) / (sums.sum(axis=1, keepdims=True) + sums.shape[1] * smoothing))
+
+
+def grouped_statistics(rows: DataFrame, group: str, n_features: int) -> GroupedStatistics:
+    """Statistics per value of ``group``, collected: one row per group and class."""
+    found = rows.groupBy(group, "class_id").agg(F.count(F.lit(1)).alias("n"), element_sums("features", n_features, "sums")).collect()
+    groups, class_ids = (sorted({r[c] for r in found}) for c in (group, "class_id"))
+    counts, sums = np.zeros((len(groups), len(class_ids))), np.zeros((len(groups), len(class_ids), n_features))
+    for r in found:
+        at = groups.index(r[group]), class_ids.index(r["class_id"])
+        counts[at], sums[at] = r["n"], r["sums"]
+    return GroupedStatistics(groups, class_ids, counts, sums)
+
+
+def right_by_candidate(rows: DataFrame, group: str, candidates: dict, class_ids: list[float]) -> DataFrame:
+    """Per group that has candidates: ``n`` rows, and how many of them each candidate model gets ``right``.
+
+    ``candidates`` maps a group to its models, as many for each group.  Equal scores go to the smaller class id.
+    """
+    names = np.array(class_ids)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for value, part in batch.groupby(group):
+                if value in candidates:
+                    x, truth = np.stack(part["features"]).astype(float), part["class_id"].to_numpy()
+                    right = [int((names[(x @ theta.T + prior).argmax(axis=1)] == truth).sum()) for prior, theta in candidates[value]]
+                    yield pd.DataFrame({group: [value], "n": [len(part)], "right": [right]})
+
+    width = max(map(len, candidates.values()), default=0)
+    kind = rows.schema[group].dataType.simpleString()
+    counted = rows.select(group, "class_id", "features").mapInPandas(count, f"{group} {kind}, n long, right array<long>")
+    return counted.groupBy(group).agg(F.sum("n").alias("n"), element_sums("right", width, "right"))

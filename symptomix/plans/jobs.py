@@ -37,7 +37,7 @@ class ModelRun:
     """What a model job wrote, read back from its output folder."""
 
     name: str
-    model: PipelineModel
+    model: PipelineModel | None      # None without training rows
     labels: list[float] | None       # training labels when outputs are positions (Naive Bayes)
     predictions: DataFrame           # case_id, class_id, diagnosis, predicted_class_id, ...
     metrics: DataFrame               # the one-row metrics table
@@ -66,18 +66,17 @@ def train_and_evaluate(run: PreparedInput, name: str, settings, output_dir: str,
     """Fit on the training split, score the test split, write model, predictions and metrics.
 
     With ``bounded=False``, for any number of classes, predictions keep the probabilities of
-    the predicted and the true class only, not one per class.
+    the predicted and the true class only, not one per class.  Without training rows there is
+    no model and no prediction, and the metrics are null.
     """
     train = run.split(TRAIN)
     test = run.split(TEST)
     n_train = train.count()
+    if not n_train:
+        return untrained(run, name, output_dir)
     model = models.fit(settings, train)
-    model.write().save(f"{output_dir}/model")
     labels = models.training_labels(train) if isinstance(settings, models.NaiveBayesSettings) else None
-    if labels is not None:
-        spark = train.sparkSession
-        spark.createDataFrame([(v,) for v in labels], "class_id double") \
-             .write.parquet(f"{output_dir}/model_labels")
+    models.save(model, labels, output_dir)
     scored = models.score(model, test, labels)
     scored = scored.withColumn("true_probability", models.probability_of(labels))
     scored = decode(scored, run.dictionary, bounded).select(
@@ -91,6 +90,16 @@ def train_and_evaluate(run: PreparedInput, name: str, settings, output_dir: str,
     return ModelRun(name, model, labels, predictions, summary, run, output_dir)
 
 
+def untrained(run: PreparedInput, name: str, output_dir: str) -> ModelRun:
+    """The outputs of a job that had no training rows."""
+    nothing = run.prepared.where("false").selectExpr(
+        "case_id", "class_id", "diagnosis", "cast(null as double) predicted_class_id", "cast(null as string) predicted_diagnosis",
+        "cast(null as double) probability", "cast(null as double) true_probability", "cast(null as array<double>) probabilities")
+    predictions = write_parquet(nothing, f"{output_dir}/predictions")
+    summary = metrics_row(name, 0, metrics.pair_counts(predictions)).withColumn("n_test", F.lit(run.split(TEST).count()).cast("long"))
+    return ModelRun(name, None, [], predictions, write_parquet(summary, f"{output_dir}/metrics"), run, output_dir)
+
+
 def _prepare(spark: SparkSession, sheet_path: str, output_dir: str, k, seed, train_percent):
     sheet = spark.read.parquet(sheet_path)
     return prepare_model_input(sheet, f"{output_dir}/input", k=k, seed=seed, train_percent=train_percent)

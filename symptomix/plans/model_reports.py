@@ -6,13 +6,13 @@ and returns the part the report is about.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from symptomix.functions.split import TRAIN
-from symptomix.operators import metrics, models, naive_bayes
+from symptomix.operators import metrics, models, naive_bayes, profiles
 from symptomix.operators.versions import latest_by_case
-from symptomix.plans import jobs, scoring
+from symptomix.plans import backtest, confidence, jobs, scoring, tuning
 from symptomix.session import new_run_dir
 from symptomix.sources.tables import CASE_SHEET
 
@@ -173,3 +173,32 @@ def batch_score_undiagnosed(spark: SparkSession, tables_dir: str) -> DataFrame:
     result = scoring.score_undiagnosed(run.prepared.current, saved,
                                        new_run_dir(spark, "undiagnosed_scores"))
     return result.scores
+
+
+def naive_bayes_monthly_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month, the accuracy of a model of all earlier months and of one never refreshed."""
+    return backtest.naive_bayes_monthly_backtest(spark, _sheet_path(tables_dir), new_run_dir(spark, "monthly_backtest"))
+
+
+def tune_disease_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classifiers and settings ranked by cross-validation, the best one checked on the test split."""
+    return tuning.tune_disease_models(spark, _sheet_path(tables_dir), new_run_dir(spark, "tune_disease_models"))
+
+
+def suggestion_confidence_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many suggestions are right above each probability, most cases being outside the model."""
+    run = _naive_bayes(spark, tables_dir)
+    saved = scoring.load_saved_model(spark, run.output_dir)
+    return confidence.confidence_levels(run.prepared.current, saved, new_run_dir(spark, "suggestion_confidence"))
+
+
+def decision_tree_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each symptom's share in the impurity that the saved tree removes, next to its chi-square rank."""
+    run = jobs.decision_tree_disease_job(spark, _sheet_path(tables_dir), new_run_dir(spark, "decision_tree_importance"))
+    saved = scoring.load_saved_model(spark, run.output_dir)
+    names = run.prepared.layout.features
+    shares = saved.model.stages[-1].featureImportances.toArray().tolist() if saved.model else [0.0] * len(names)
+    importance = spark.createDataFrame(list(enumerate(shares)), "feature_index int, importance double")
+    order = Window.orderBy(F.desc("chi_square"), "symptom")  # one row per symptom column
+    return profiles.chi_square(run.prepared.prepared, names).join(importance, "feature_index").select(
+        "symptom", "feature_index", "importance", "chi_square", F.row_number().over(order).alias("chi_square_rank"))

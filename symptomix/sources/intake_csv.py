@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 from symptomix.functions.cells import trim_ws
 from symptomix.functions.sql import ident, string_array
 
-# One CSV field after its comma: a double-quoted run (doubled quotes allowed) or anything up
-# to the next comma.  Lines get a comma in front, so that an empty first field counts too.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after its comma: stretches without quotes or commas, and quoted ones that may hold
+# commas.  A quote without an end quotes the rest of the line.  Lines get a comma in front, so that
+# an empty first field counts too.  Possessive repeats (++, *+) keep long fields off the stack.
+FIELD_PATTERN = r',((?:[^",]++|"[^"]*+"?+)*+)'
+# A quoted stretch and what it holds; inside, a doubled quote stands for one.
+QUOTED_PATTERN = r'"((?:[^"]++|"")*+)"?+'
 BOM = "\ufeff"  # byte-order mark some exporters put before the header
 
 HEADER, BLANK, WRONG_WIDTH, BAD_CELL, NO_LABEL, OK = (
@@ -46,10 +49,9 @@ def clean_lines(lines: DataFrame) -> DataFrame:
 
 
 def unquote(field: Column) -> Column:
-    """A field's value: outer double quotes removed and doubled quotes halved."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.substring(field, F.lit(2), F.length(field) - 2)
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """A field's value: quoted stretches without their quotes, and doubled quotes inside halved."""
+    bare = F.replace(F.regexp_replace(field, QUOTED_PATTERN, "$1"), F.lit('""'), F.lit('"'))
+    return F.when(F.contains(field, F.lit('"')), bare).otherwise(field)
 
 
 def with_fields(lines: DataFrame) -> DataFrame:

@@ -85,3 +85,51 @@ def test_reads_real_files(spark, tmp_path):
     lines = csv.read_intake_files(spark, str(folder)).orderBy("line_no").collect()
     assert [r["line_no"] for r in lines] == [1, 2, 3, 4]
     assert lines[2]["line"] == "" and lines[3]["line"] == "cold,1,1,1"
+
+
+def split_by_hand(line):
+    """Fields of a CSV line, character by character: quotes switch commas off, doubled ones inside stand for one."""
+    fields, quoted, i = [""], False, 0
+    while i < len(line):
+        if line[i] == '"' and quoted and line[i + 1:i + 2] == '"':
+            fields[-1] += '"'
+            i += 1
+        elif line[i] == '"':
+            quoted = not quoted
+        elif line[i] == "," and not quoted:
+            fields.append("")
+        else:
+            fields[-1] += line[i]
+        i += 1
+    return fields
+
+
+def test_quotes_anywhere(spark):
+    """Made-up lines with quotes in odd places, and fields too long for a recursive match."""
+    lines = ['x"a,b",0,1,0', '"a,b"c,0,1,0', '"a""b,""c""",1', '""', '"",""', 'a""b,c', '"open, to the end', 'a,"b', '"""",x', ",,", 'p"q"r"s,t"u',
+             '"' + "long, " * 200_000 + '",0,1,0', '"' + "x" * 1_000_000, '""' * 300_000 + ",1", '"' + HEADER]
+    rows = csv.with_fields(_lines(spark, [("f", i, line) for i, line in enumerate(lines)])).collect()
+    for r in rows:
+        assert r["fields"] == split_by_hand(lines[r["line_no"]]), lines[r["line_no"]][:50]
+    status = {r["line_no"]: r["status"] for r in csv.line_status(_lines(spark, [("f", i, line) for i, line in enumerate(lines)]), 4).collect()}
+    assert [status[i] for i in (0, 1, 11, 14)] == ["ok", "ok", "ok", "wrong_width"]
+
+
+def test_statuses_of_real_lines(spark, sf001):
+    found = {(r["file_name"], r["line_no"]): r for r in R.ingest_intake_csv(spark, sf001).collect()}
+    for file_name, line_no, line in spark.read.parquet(f"{sf001}/sheet_lines.parquet").select("file_name", "line_no", "line").collect():
+        line = line.removesuffix("\r")
+        fields = split_by_hand(line.removeprefix("﻿") if line_no == 1 else line)
+        if fields[0] == "diagnosis":
+            expected = "header"
+        elif not line.strip():
+            expected = "blank"
+        elif len(fields) != 378:
+            expected = "wrong_width"
+        elif any(f.strip() not in ("0", "1") for f in fields[1:]):
+            expected = "bad_cell"
+        else:
+            expected = "ok" if fields[0].strip() else "no_label"
+        r = found[file_name, line_no]
+        assert (r["status"], r["diagnosis"]) == (expected, fields[0].strip() if expected == "ok" else None)
+        assert r["n_fields"] == (None if expected == "blank" else len(fields))
