@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 16
-PIECE = 1 << 20  # characters hashed at once, so that a very long text needs little memory
+PIECE = 1 << 14  # characters hashed at once, so that a very long text needs little memory
 UNKNOWN = "und"
 
 

@@ -204,8 +204,14 @@ def bucket_members(nodes: DataFrame, run_dir: str) -> DataFrame:
 
 
 def linked_groups(nodes: DataFrame, texts: DataFrame, percent: int, run_dir: str) -> DataFrame:
-    """Confirm links from bucket members to centres, pass by pass: columns node, root."""
-    members, links, step = bucket_members(nodes, run_dir), None, 0
+    """Confirm links from bucket members to centres, pass by pass: columns node, root.
+
+    Only texts that share a bucket are ever compared, so these are set apart once, and only they
+    move with the pairs.  Between passes a group is held as one link per member to its root.
+    """
+    members, step = bucket_members(nodes, run_dir), 0
+    crowd = members.select(F.col("node").alias("doc_id")).distinct()
+    texts = write_parquet(texts.join(crowd, "doc_id", "left_semi"), f"{run_dir}/crowd")
     roots = nodes.select("node", F.col("node").alias("root")).where("false")
     while True:
         member = F.struct(F.col("node").alias("centre"), F.col("node_group").alias("centre_group"))
@@ -217,8 +223,7 @@ def linked_groups(nodes: DataFrame, texts: DataFrame, percent: int, run_dir: str
         found = write_parquet(confirmed(pairs, texts, percent), f"{run_dir}/found_{step}")
         if found.isEmpty():
             break
-        links = found if links is None else links.union(found)
-        roots = components(links, f"{run_dir}/components_{step}")
+        roots = components(found.union(roots), f"{run_dir}/components_{step}")
         grouped = (compared.join(roots, "node", "left")
                    .select("bucket", "node", "meetings", F.coalesce("root", "node").alias("node_group"),
                            (F.col("tried") | F.array_contains("centres.centre", F.col("node"))).alias("tried")))
@@ -227,9 +232,7 @@ def linked_groups(nodes: DataFrame, texts: DataFrame, percent: int, run_dir: str
         members = write_parquet(grouped.join(split, "bucket", "left_semi"), f"{run_dir}/members_{step}")
         step += 1
     found = write_parquet(confirmed(pairs_by_rare_shingles(members, texts, percent, run_dir), texts, percent), f"{run_dir}/found_last")
-    if found.isEmpty():
-        return roots
-    return components(found if links is None else links.union(found), f"{run_dir}/components_last")
+    return roots if found.isEmpty() else components(found.union(roots), f"{run_dir}/components_last")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
