@@ -203,6 +203,20 @@ def bucket_members(nodes: DataFrame, run_dir: str) -> DataFrame:
         f"{run_dir}/members")
 
 
+def rows_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose doc_id is in ``ids``.
+
+    Most others are left out before the join, so that their texts need not move: a bitmap of
+    hashed ids, 4 KB for every 32,768 positions and 2 MB at most, is broadcast to the scan.
+    """
+    position = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 24)) + 1
+    bitmaps = ids.groupBy(F.bitmap_bucket_number(position).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(position)).alias("bits"))
+    bit = F.bitmap_bit_position(position)
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    likely = rows.join(F.broadcast(bitmaps), F.bitmap_bucket_number(position) == F.col("part")).where(F.getbit(byte, (bit % 8).cast("int")) == 1)
+    return likely.select(*rows.columns).join(ids, "doc_id", "left_semi")
+
+
 def linked_groups(nodes: DataFrame, texts: DataFrame, percent: int, run_dir: str) -> DataFrame:
     """Confirm links from bucket members to centres, pass by pass: columns node, root.
 
@@ -211,7 +225,7 @@ def linked_groups(nodes: DataFrame, texts: DataFrame, percent: int, run_dir: str
     """
     members, step = bucket_members(nodes, run_dir), 0
     crowd = members.select(F.col("node").alias("doc_id")).distinct()
-    texts = write_parquet(texts.join(crowd, "doc_id", "left_semi"), f"{run_dir}/crowd")
+    texts = write_parquet(rows_among(texts, crowd), f"{run_dir}/crowd")
     roots = nodes.select("node", F.col("node").alias("root")).where("false")
     while True:
         member = F.struct(F.col("node").alias("centre"), F.col("node_group").alias("centre_group"))
