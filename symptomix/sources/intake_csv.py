@@ -101,12 +101,15 @@ def common_header(lines: DataFrame) -> list[str]:
     return list(top["header"])
 
 
+def flag_columns(header: list[str]) -> list[str]:
+    """SQL for one int column per symptom of the header, read from a valid line's ``fields``."""
+    ws = "' \\t\\n\\r\\f\\u000B'"
+    return [f"cast(btrim(fields[{i}], {ws}) as int) AS {ident(name)}" for i, name in enumerate(header) if i > 0]
+
+
 def typed_rows(status: DataFrame, header: list[str]) -> DataFrame:
     """The 'ok' lines as typed rows: diagnosis plus one int flag per header column."""
-    ok = status.filter(F.col("status") == OK)
-    ws = "' \\t\\n\\r\\f\\u000B'"
-    flags = [f"cast(btrim(fields[{i}], {ws}) as int) AS {ident(name)}" for i, name in enumerate(header) if i > 0]
-    return ok.selectExpr("file_name", "line_no", "diagnosis", *flags)
+    return status.filter(F.col("status") == OK).selectExpr("file_name", "line_no", "diagnosis", *flag_columns(header))
 
 
 def inferred_schema(status: DataFrame, header: list[str]) -> DataFrame:
