@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from symptomix.functions.frames import write_parquet
 from symptomix.functions.split import TEST, TRAIN
-from symptomix.operators import metrics, models, profiles
+from symptomix.operators import components, metrics, models, profiles
 from symptomix.plans.prepare import PreparedInput, prepare_model_input
 
 NAIVE_BAYES = "naive_bayes"
@@ -163,6 +163,33 @@ def logistic_disease_job(spark: SparkSession, sheet_path: str, output_dir: str,
     return train_and_evaluate(run, name, settings, output_dir, confusion=False)
 
 
+def components_disease_job(spark: SparkSession, sheet_path: str, output_dir: str, k: int = 10, n_components: int = 50,
+                           seed: int = 1234, train_percent: int = 80,
+                           settings: models.LogisticSettings = models.TUNED_LOGISTIC) -> DataFrame:
+    """Softmax regression on a few principal components, next to the same model on all symptoms.
+
+    Components come from the training split alone.  Writes them under ``components/`` beside the
+    fitted ``model/``, so that new cases can be scored, and returns the metrics row with the
+    accuracy that the reduction costs.  Without components or test rows all figures are null.
+    """
+    run = _prepare(spark, sheet_path, output_dir, k, seed, train_percent)
+    found = write_parquet(components.principal_components(run.split(TRAIN), len(run.layout.features), n_components), f"{output_dir}/components")
+    used, explained = found.agg(F.count("*"), F.max("cumulative_share")).first()
+    if used:
+        scores = run.prepared.withColumn("features", components.component_scores("features", found))
+        full = train_and_evaluate(run, LOGISTIC_TUNED, settings, f"{output_dir}/all_symptoms", confusion=False).metrics.first()["accuracy"]
+        smaller = train_and_evaluate(replace(run, prepared=write_parquet(scores, f"{output_dir}/scores")), "logistic_components", settings,
+                                     output_dir, confusion=False).metrics
+    else:
+        full = None
+        smaller = untrained(run, "logistic_components", output_dir).metrics.withColumn("n_train", F.lit(run.split(TRAIN).count()).cast("long"))
+    full_accuracy = F.lit(full).cast("double")
+    tested = F.when(F.col("n_test") > 0, F.lit(explained).cast("double"))
+    return write_parquet(smaller.select(
+        "model", F.lit(used).cast("int").alias("n_components"), tested.alias("explained_share"), "n_train", "n_test", *metrics.METRIC_COLUMNS,
+        full_accuracy.alias("full_accuracy"), (full_accuracy - F.col("accuracy")).alias("accuracy_loss")), f"{output_dir}/comparison")
+
+
 def compare_disease_models(spark: SparkSession, sheet_path: str, output_dir: str, k: int = 10,
                            seed: int = 1234, train_percent: int = 80,
                            candidates: tuple = ((NAIVE_BAYES, models.NaiveBayesSettings()),

@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from symptomix.functions.frames import write_parquet
 from symptomix.functions.split import TRAIN
-from symptomix.operators import metrics, models, naive_bayes, profiles
+from symptomix.operators import components, metrics, models, naive_bayes, profiles
 from symptomix.operators.versions import latest_by_case
 from symptomix.plans import backtest, confidence, jobs, scoring, tuning
+from symptomix.plans.prepare import prepare_model_input
 from symptomix.session import new_run_dir
 from symptomix.sources.tables import CASE_SHEET
 
@@ -202,3 +204,15 @@ def decision_tree_feature_importance(spark: SparkSession, tables_dir: str) -> Da
     order = Window.orderBy(F.desc("chi_square"), "symptom")  # one row per symptom column
     return profiles.chi_square(run.prepared.prepared, names).join(importance, "feature_index").select(
         "symptom", "feature_index", "importance", "chi_square", F.row_number().over(order).alias("chi_square_rank"))
+
+
+def symptom_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 principal components of the training cases, also written for reuse."""
+    output_dir = new_run_dir(spark, "symptom_components")
+    run = prepare_model_input(spark.read.parquet(_sheet_path(tables_dir)), f"{output_dir}/input")
+    return write_parquet(components.principal_components(run.split(TRAIN), len(run.layout.features)), f"{output_dir}/components")
+
+
+def components_disease_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What training on 50 principal components instead of all symptoms costs in accuracy."""
+    return jobs.components_disease_job(spark, _sheet_path(tables_dir), new_run_dir(spark, "components_disease_job"))
