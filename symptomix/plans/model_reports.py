@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from symptomix.functions.frames import write_parquet
 from symptomix.functions.split import TRAIN
-from symptomix.operators import components, metrics, models, naive_bayes, profiles
+from symptomix.operators import components, metrics, models, naive_bayes, profiles, selection
 from symptomix.operators.versions import latest_by_case
-from symptomix.plans import backtest, confidence, jobs, scoring, tuning
+from symptomix.plans import backtest, calibration, confidence, jobs, scoring, tuning
 from symptomix.plans.prepare import prepare_model_input
 from symptomix.session import new_run_dir
 from symptomix.sources.tables import CASE_SHEET
@@ -216,3 +216,19 @@ def symptom_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 def components_disease_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What training on 50 principal components instead of all symptoms costs in accuracy."""
     return jobs.components_disease_job(spark, _sheet_path(tables_dir), new_run_dir(spark, "components_disease_job"))
+
+
+def non_redundant_symptoms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to 50 symptoms that each add information about the class, also written for training jobs."""
+    output_dir = new_run_dir(spark, "non_redundant_symptoms")
+    run = prepare_model_input(spark.read.parquet(_sheet_path(tables_dir)), f"{output_dir}/input")
+    return write_parquet(selection.non_redundant_symptoms(run.split(TRAIN), run.layout.features), f"{output_dir}/selected")
+
+
+def calibrated_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Suggestions for undiagnosed cases, with how often suggestions as sure as each prove right."""
+    run = _naive_bayes(spark, tables_dir)
+    saved = scoring.load_saved_model(spark, run.output_dir)
+    current = run.prepared.current
+    curve = calibration.fit_curve(confidence.judged_suggestions(current, saved), saved, new_run_dir(spark, "calibration"))
+    return calibration.calibrate(scoring.score_undiagnosed(current, saved, new_run_dir(spark, "undiagnosed_scores")).scores, curve)
