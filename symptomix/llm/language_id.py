@@ -91,4 +91,5 @@ def language_of(spark: SparkSession, model: LanguageModel, text: Column) -> Colu
             found.append((languages[best], float(1 / np.exp(scores - scores[best]).sum())))
         return pd.DataFrame(found, columns=["lang", "score"])
 
-    return F.pandas_udf(classify, "lang string, score double")(text)
+    # Called non-deterministic so that Spark never repeats it: a filter on the language would else score each text twice.
+    return F.pandas_udf(classify, "lang string, score double").asNondeterministic()(text)
