@@ -17,9 +17,19 @@ from symptomix.llm.near_dedup import drop_near_copies
 from symptomix.llm.queries import with_whole_mix
 from symptomix.session import new_run_dir
 
+TEXTS_PER_BATCH = 1_000
+
+
+def hand_over_few_texts(spark: SparkSession) -> None:
+    """Give Python workers 1,000 texts at a time, or fewer if the session says so: documents can be long."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    now = int(spark.conf.get(setting))
+    spark.conf.set(setting, min(now, TEXTS_PER_BATCH) if now > 0 else TEXTS_PER_BATCH)
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in which no language can be told; the others get the predicted one."""
+    hand_over_few_texts(spark)
     found = docs.withColumn("lang", language_of(spark, fit(docs), F.col("text"))["lang"])
     return found.where(F.col("lang") != UNKNOWN).select(*docs.columns)
 
@@ -31,6 +41,7 @@ def exact_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def near_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
+    hand_over_few_texts(spark)
     return drop_near_copies(docs)
 
 
@@ -43,6 +54,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, ready for training."""
+    hand_over_few_texts(spark)
     return Tokenizer(spark).encode(docs, ["doc_id", "lang", "source"]).withColumn("n_tokens", F.size("ids"))
 
 
