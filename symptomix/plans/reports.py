@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from symptomix.functions.frames import write_parquet
-from symptomix.operators import audits, catalog, classes, cleaning, features, profiles, sketches
-from symptomix.plans import checks
+from symptomix.operators import audits, catalog, classes, cleaning, features, frequent_sets, profiles, similar_cases, sketches
+from symptomix.plans import checks, scoring
 from symptomix.plans import prepare as prep
 from symptomix.session import new_run_dir
 from symptomix.sources.tables import (CASE_SHEET, DISEASE_CATALOG, SHEET_LINES, SYMPTOM_CATALOG, read_table,
@@ -286,3 +286,18 @@ def naive_bayes_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = intake.naive_bayes_csv_job(spark, f"{tables_dir.rstrip('/')}/{SHEET_LINES}.parquet",
                                      new_run_dir(spark, "naive_bayes_csv_job"))
     return run.metrics
+
+
+def frequent_symptom_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three or more symptoms that at least 0.1 % of the complete cases have together."""
+    _, layout = _sheet(spark, tables_dir)
+    return frequent_sets.frequent_sets(_kept(spark, tables_dir), layout.features, new_run_dir(spark, "frequent_symptom_sets"))
+
+
+def similar_past_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five diagnosed cases most like each undiagnosed one, as evidence to check."""
+    sheet, layout = _sheet(spark, tables_dir)
+    run_dir = new_run_dir(spark, "similar_past_cases")
+    current = write_parquet(cleaning.current_cases(sheet, layout), f"{run_dir}/current_cases")
+    undiagnosed = scoring.scorable(current.where(cleaning.is_blank("diagnosis"))).select("case_id", F.col("codes").alias("flags"))
+    return similar_cases.similar_cases(undiagnosed, cleaning.kept_cases(current), len(layout.features), run_dir)
