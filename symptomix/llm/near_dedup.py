@@ -150,7 +150,7 @@ def pairs_by_rare_shingles(members: DataFrame, texts: DataFrame, percent: int, r
     The smaller set of a pair needs fewer of its shingles (``leads``).  Of a shingle's largest
     group no two members are joined, so a large family costs no more than its size.
     """
-    left = members.select("node", "node_group").distinct().join(texts.withColumnRenamed("doc_id", "node"), "node")
+    left = write_parquet(members.select("node", "node_group").distinct(), f"{run_dir}/left").join(texts.withColumnRenamed("doc_id", "node"), "node")
     rare = write_parquet(rarest_shingles(left, percent), f"{run_dir}/rare_shingles")
     leads = (100 + percent) * (F.col("n") - F.col("place")) >= 2 * percent * F.col("n")
     groups = rare.groupBy("shingle", "node_group").agg(F.count("*").alias("size"), F.max(leads).alias("leads"))
@@ -203,29 +203,30 @@ def bucket_members(nodes: DataFrame, run_dir: str) -> DataFrame:
         f"{run_dir}/members")
 
 
-def rows_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose doc_id is in ``ids``.
+def rows_likely_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose doc_id is in ``ids``, and a few others whose hashed doc_id is.
 
-    Most others are left out before the join, so that their texts need not move: a bitmap of
-    hashed ids, 4 KB for every 32,768 positions and 2 MB at most, is broadcast to the scan.
+    No text moves for this: a bitmap of hashed ids, 4 KB for every 32,768 positions and 2 MB at
+    most, is broadcast to the scan.
     """
     position = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 24)) + 1
     bitmaps = ids.groupBy(F.bitmap_bucket_number(position).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(position)).alias("bits"))
     bit = F.bitmap_bit_position(position)
     byte = F.conv(F.hex(F.substring("bits", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     likely = rows.join(F.broadcast(bitmaps), F.bitmap_bucket_number(position) == F.col("part")).where(F.getbit(byte, (bit % 8).cast("int")) == 1)
-    return likely.select(*rows.columns).join(ids, "doc_id", "left_semi")
+    return likely.select(*rows.columns)
 
 
 def linked_groups(nodes: DataFrame, texts: DataFrame, percent: int, run_dir: str) -> DataFrame:
     """Confirm links from bucket members to centres, pass by pass: columns node, root.
 
     Only texts that share a bucket are ever compared, so these are set apart once, and only they
-    move with the pairs.  Between passes a group is held as one link per member to its root.
+    move with the pairs.  Pairs are written before their texts are fetched: Spark then knows how few
+    they are, and brings them to the texts where it can.  Between passes a group is held as one link per member to its root.
     """
     members, step = bucket_members(nodes, run_dir), 0
     crowd = members.select(F.col("node").alias("doc_id")).distinct()
-    texts = write_parquet(rows_among(texts, crowd), f"{run_dir}/crowd")
+    texts = write_parquet(rows_likely_among(texts, crowd), f"{run_dir}/crowd")
     roots = nodes.select("node", F.col("node").alias("root")).where("false")
     while True:
         member = F.struct(F.col("node").alias("centre"), F.col("node_group").alias("centre_group"))
@@ -234,6 +235,7 @@ def linked_groups(nodes: DataFrame, texts: DataFrame, percent: int, run_dir: str
         compared = members.join(centres, "bucket")
         pairs = (compared.select("node", "node_group", F.inline("centres"))
                  .where("node_group <> centre_group").select("node", "centre").distinct())
+        pairs = write_parquet(pairs, f"{run_dir}/pairs_{step}")
         found = write_parquet(confirmed(pairs, texts, percent), f"{run_dir}/found_{step}")
         if found.isEmpty():
             break
@@ -245,7 +247,8 @@ def linked_groups(nodes: DataFrame, texts: DataFrame, percent: int, run_dir: str
                  .where("low < high").select("bucket"))
         members = write_parquet(grouped.join(split, "bucket", "left_semi"), f"{run_dir}/members_{step}")
         step += 1
-    found = write_parquet(confirmed(pairs_by_rare_shingles(members, texts, percent, run_dir), texts, percent), f"{run_dir}/found_last")
+    pairs = write_parquet(pairs_by_rare_shingles(members, texts, percent, run_dir), f"{run_dir}/pairs_last")
+    found = write_parquet(confirmed(pairs, texts, percent), f"{run_dir}/found_last")
     return roots if found.isEmpty() else components(found.union(roots), f"{run_dir}/components_last")
 
 
