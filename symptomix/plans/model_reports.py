@@ -79,7 +79,8 @@ def clinic_accuracy_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame
     predictions = _naive_bayes(spark, tables_dir).predictions
     sheet = spark.read.parquet(_sheet_path(tables_dir))
     clinics = latest_by_case(sheet.select("case_id", "received_at", "clinic_id")).select("case_id", "clinic_id")
-    return metrics.accuracy_by(predictions.join(clinics, "case_id"), "clinic_id")
+    # Both sides grow with the sheet, but well-compressed files look small enough to send to every task.
+    return metrics.accuracy_by(predictions.hint("merge").join(clinics, "case_id"), "clinic_id")
 
 
 def naive_bayes_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:

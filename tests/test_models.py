@@ -175,3 +175,9 @@ def test_auc_of_billions_of_rows(spark):
     row = auc_from_counts(counts, group=()).first()
     assert (row["n_pos"], row["n_neg"]) == (4 * 10**9, 4 * 10**9)
     assert row["auc"] == pytest.approx((3 * 4 + 1 * 3 + 0.5) / 16)
+
+
+def test_clinic_join_does_not_pass_through_the_driver(spark, tiny):
+    from symptomix.plans import model_reports
+    plan = model_reports.clinic_accuracy_breakdown(spark, tiny)._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
