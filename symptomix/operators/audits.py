@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from symptomix.functions.cells import INVALID_CELL, NULL_CELL, codes_array, is_blank
+from symptomix.functions.cells import INVALID_CELL, NULL_CELL, codes_array, count_code, is_blank
 from symptomix.functions.sql import ident, number_array, string_array
 from symptomix.functions.frames import MICROS_PER_HOUR, utc_day
 from symptomix.operators.catalog import match_texts
@@ -133,8 +133,8 @@ def validate_rows(sheet: DataFrame, layout: SheetLayout, catalog: DataFrame,
     per_row = sheet.select(KEY, ARRIVAL, "diagnosis", codes.alias("_codes"), consistent.alias("copy_consistent"))
     per_row = per_row.select(
         KEY, ARRIVAL, "diagnosis", "copy_consistent",
-        F.size(F.filter("_codes", lambda x: x == NULL_CELL)).alias("n_null_cells"),
-        F.size(F.filter("_codes", lambda x: x == INVALID_CELL)).alias("n_invalid_cells"))
+        count_code(NULL_CELL, "_codes").alias("n_null_cells"),
+        count_code(INVALID_CELL, "_codes").alias("n_invalid_cells"))
     per_delivery = deliveries(per_row, ("diagnosis", "copy_consistent", "n_null_cells", "n_invalid_cells"))
     texts = per_delivery.filter(~is_blank("diagnosis")).select(
         F.col("diagnosis").alias("raw_diagnosis")).distinct()

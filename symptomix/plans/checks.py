@@ -7,9 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from symptomix.functions.cells import INVALID_CELL, NULL_CELL, codes_array, has_code
 from symptomix.functions.frames import write_parquet
+from symptomix.functions.sql import ident
 from symptomix.operators import audits, catalog
-from symptomix.sources.tables import sheet_layout
+from symptomix.sources.tables import SheetLayout, sheet_layout
 
 
 @dataclass(frozen=True)
@@ -19,6 +21,23 @@ class Routed:
     quarantine: DataFrame  # other deliveries with their reasons
 
 
+def flawless_deliveries(sheet: DataFrame, layout: SheetLayout, keys: list[str]) -> DataFrame:
+    """One whole row per delivery without null or invalid cells.
+
+    An integer cell of such a row is 0 or 1, so its code stands for it: the hundreds of
+    symptom columns move between tasks as one small array.
+    """
+    packed = [c for c in layout.symptoms if layout.is_integer(c)]
+    others = [c for c in sheet.columns if c not in keys and c not in packed]
+    cells = sheet.select(*keys, *others, codes_array(packed, layout).alias("codes"),
+                         codes_array([c for c in layout.symptoms if c not in packed], layout).alias("other_codes"))
+    for code in (NULL_CELL, INVALID_CELL):
+        cells = cells.where(~has_code(code) & ~has_code(code, "other_codes"))
+    one = cells.groupBy(*keys).agg(F.any_value(F.struct(*others, "codes")).alias("row"))
+    unpacked = {c: f"cast(row.codes[{j}] as {layout.types[c]}) as {ident(c)}" for j, c in enumerate(packed)}
+    return one.selectExpr(*[unpacked.get(c, ident(c) if c in keys else f"row.{ident(c)}") for c in sheet.columns])
+
+
 def validate_and_route(sheet: DataFrame, disease_catalog: DataFrame, output_dir: str) -> Routed:
     """Check every delivery, write valid rows onward and quarantine the rest with reasons.
 
@@ -34,8 +53,7 @@ def validate_and_route(sheet: DataFrame, disease_catalog: DataFrame, output_dir:
         F.when(F.col("n_null_cells") > 0, F.lit("null_cells")),
         F.when(F.col("n_invalid_cells") > 0, F.lit("invalid_cells"))), lambda x: x.isNotNull())
     keys = ["case_id", "received_at"]
-    one_per_delivery = sheet.dropDuplicates(keys)
-    valid = one_per_delivery.join(checks.filter("is_valid").select(*keys), keys, "left_semi")
+    valid = flawless_deliveries(sheet, layout, keys).join(checks.filter("is_valid").select(*keys), keys, "left_semi")
     valid = write_parquet(valid, f"{output_dir}/valid")
     quarantine = write_parquet(checks.filter(~F.col("is_valid")).withColumn("reasons", reasons),
                                f"{output_dir}/quarantine")
