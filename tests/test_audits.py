@@ -58,3 +58,12 @@ def test_valid_rows_keep_every_cell_as_delivered(spark, odd, tmp_path):
     assert routed.valid.dtypes == expected.dtypes
     assert routed.valid.count() == expected.count() > 0
     assert routed.valid.exceptAll(expected).isEmpty()
+
+
+def test_identical_columns_across_types(spark):
+    """Made-up cells: numbers meet their texts, nulls meet nulls, and repeated rows cancel nothing."""
+    from symptomix.operators.profiles import identical_columns
+    from symptomix.sources.tables import sheet_layout
+    rows = [(i, f"2024-01-0{i + 1}", *cells) for i, cells in enumerate([(1, " 1 ", 1, "x", "x "), (0, "0.0", 0, "", ""), (None, None, 1, None, None)])]
+    sheet = spark.createDataFrame(rows * 2, "case_id long, received_at string, a int, b string, c int, d string, e string")
+    assert {tuple(r) for r in identical_columns(sheet, sheet_layout(sheet.schema)).collect()} == {("a", "b"), ("d", "e")}
