@@ -177,6 +177,15 @@ def test_auc_of_billions_of_rows(spark):
     assert row["auc"] == pytest.approx((3 * 4 + 1 * 3 + 0.5) / 16)
 
 
+def test_training_rows_are_dealt_by_their_number(spark, monkeypatch):
+    """However small the file, a task gets a bounded number of rows, with only the flags that are set."""
+    rows = spark.createDataFrame([(0.0, [0.0] * 9 + [float(i % 2)]) for i in range(100)], "class_id double, features array<double>").coalesce(1)
+    monkeypatch.setattr(models, "ROWS_PER_TASK", 10)
+    dealt = models.training_rows(rows)
+    assert dealt.rdd.getNumPartitions() == 10
+    assert sorted(len(r["vector"].indices) for r in dealt.collect()) == [0] * 50 + [1] * 50
+
+
 def test_clinic_join_does_not_pass_through_the_driver(spark, tiny):
     from symptomix.plans import model_reports
     plan = model_reports.clinic_accuracy_breakdown(spark, tiny)._jdf.queryExecution().sparkPlan().toString()
