@@ -48,11 +48,11 @@ def test_missing_catalog_symptom_fails(spark, odd):
         check_against_catalog(sheet, cat)
 
 
-def test_valid_rows_keep_every_cell_as_delivered(spark, odd, tmp_path):
+def test_valid_rows_keep_every_cell_as_delivered(spark, tiny, tmp_path):
     """Valid rows are packed on their way, yet come out with all columns, types and texts of the sheet."""
     from symptomix.plans.checks import validate_and_route
-    sheet = spark.read.parquet(f"{odd}/case_sheet.parquet")
-    routed = validate_and_route(sheet, spark.read.parquet(f"{odd}/disease_catalog.parquet"), str(tmp_path / "v"))
+    sheet = spark.read.parquet(f"{tiny}/case_sheet.parquet")
+    routed = validate_and_route(sheet, spark.read.parquet(f"{tiny}/disease_catalog.parquet"), str(tmp_path / "v"))
     keys = ["case_id", "received_at"]
     expected = sheet.dropDuplicates(keys).join(routed.checks.where("is_valid").select(*keys), keys, "left_semi")
     assert routed.valid.dtypes == expected.dtypes
