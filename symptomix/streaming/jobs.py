@@ -3,6 +3,7 @@
 Every job reads a file stream of sheets, keeps its progress and state in a
 checkpoint folder, and writes through an idempotent sink, so it can be stopped
 and restarted at any point without losing or double-counting deliveries.
+Columns are chosen before the sink: a micro-batch reads every column that its stream has.
 ``run_available`` processes whatever has arrived and returns, the way a
 scheduled job runs; the same queries run continuously with another trigger.
 """
@@ -55,7 +56,7 @@ def class_counts(stream: DataFrame, root: str, checkpoint: str) -> None:
         deltas = (changes.filter(F.col("diagnosis").isNotNull())
                          .groupBy("diagnosis").agg(F.sum("sign").cast("long").alias("n")))
         sinks.merge_totals(deltas, sink, ["diagnosis"], sums=("n",))
-    run_available(stream.writeStream.foreachBatch(sinks.each_batch(root, sinks.TOTALS, merge)), checkpoint)
+    run_available(stream.select("case_id", "received_at", "diagnosis").writeStream.foreachBatch(sinks.each_batch(root, sinks.TOTALS, merge)), checkpoint)
 
 
 def read_class_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -79,7 +80,7 @@ def intake_by_day(stream: DataFrame, root: str, checkpoint: str, late_days: int
             F.max(hours_between("received_at", "recorded_at")).alias("max_delay_hours"))
         sinks.merge_totals(deltas, sink, ["day"], sums=("n_deliveries", "n_cases", "n_late"),
                            maxes=("max_delay_hours",))
-    run_available(stream.writeStream.foreachBatch(sinks.each_batch(root, sinks.TOTALS, merge)), checkpoint)
+    run_available(stream.select("case_id", "recorded_at", "received_at").writeStream.foreachBatch(sinks.each_batch(root, sinks.TOTALS, merge)), checkpoint)
 
 
 def read_intake_by_day(spark: SparkSession, root: str) -> DataFrame:
@@ -111,13 +112,12 @@ def naive_bayes_statistics(stream: DataFrame, layout: SheetLayout, dictionary: D
     width = len(layout.features)
     eligible = (F.col("status") == cleaning.OK) & F.col("class_id").isNotNull() & (F.col("split") == TRAIN)
 
-    def labelled(batch: DataFrame) -> DataFrame:
-        return _labelled(batch, layout, dictionary, seed, train_percent).select(
-            "case_id", "received_at", F.when(eligible, F.col("class_id")).alias("class_id"),
-            F.when(eligible, F.col("codes")).alias("flags"))
+    labelled = _labelled(stream, layout, dictionary, seed, train_percent).select(
+        "case_id", "received_at", F.when(eligible, F.col("class_id")).alias("class_id"),
+        F.when(eligible, F.col("codes")).alias("flags"))
 
     def merge(batch: DataFrame, sink: sinks.BatchSink) -> None:
-        changes = state.version_changes(labelled(batch), sink, ("class_id", "flags"))
+        changes = state.version_changes(batch, sink, ("class_id", "flags"))
         signed = changes.filter(F.col("class_id").isNotNull()).select(
             "class_id", F.col("sign").cast("long").alias("n"),
             F.transform("flags", lambda x: x.cast("long") * F.col("sign")).alias("sums"))
@@ -126,7 +126,7 @@ def naive_bayes_statistics(stream: DataFrame, layout: SheetLayout, dictionary: D
         stats = totals.select("class_id", "n", F.transform("sums", lambda x: x.cast("double")).alias("sums"))
         write_parquet(naive_bayes.parameters(stats, layout.features, dictionary, smoothing),
                       f"{sink.attempt}/{PARAMETERS}")
-    run_available(stream.writeStream.foreachBatch(sinks.each_batch(root, PARAMETERS, merge)), checkpoint)
+    run_available(labelled.writeStream.foreachBatch(sinks.each_batch(root, PARAMETERS, merge)), checkpoint)
 
 
 def read_naive_bayes_parameters(spark: SparkSession, root: str) -> DataFrame:
@@ -143,8 +143,10 @@ def running_accuracy(stream: DataFrame, layout: SheetLayout, saved: scoring.Save
     eligible = (F.col("status") == cleaning.OK) & F.col("class_id").isNotNull() & (F.col("split") == TEST)
     zeros = number_array([0.0] * len(layout.features))
 
-    def scored(batch: DataFrame) -> DataFrame:
-        rows = _labelled(batch, layout, saved.dictionary, seed, train_percent).withColumn("_eligible", eligible)
+    coded = _labelled(stream, layout, saved.dictionary, seed, train_percent).select(
+        "case_id", "received_at", "class_id", "codes", eligible.alias("_eligible"))
+
+    def scored(rows: DataFrame) -> DataFrame:
         rows = rows.withColumn("features", F.when(F.col("_eligible"), cleaning.feature_vector("codes")).otherwise(zeros))
         right = F.col("_eligible") & (F.col("predicted_class_id") == F.col("class_id"))
         return models.score(saved.model, rows, saved.labels).select(
@@ -157,7 +159,7 @@ def running_accuracy(stream: DataFrame, layout: SheetLayout, saved: scoring.Save
             F.sum(F.col("sign") * F.col("scored")).cast("long").alias("n_scored"),
             F.sum(F.col("sign") * F.col("correct")).cast("long").alias("n_correct"))
         sinks.merge_totals(deltas, sink, ["day"], sums=("n_scored", "n_correct"))
-    run_available(stream.writeStream.foreachBatch(sinks.each_batch(root, sinks.TOTALS, merge)), checkpoint)
+    run_available(coded.writeStream.foreachBatch(sinks.each_batch(root, sinks.TOTALS, merge)), checkpoint)
 
 
 def read_running_accuracy(spark: SparkSession, root: str) -> DataFrame:
@@ -183,13 +185,13 @@ def score_arrivals(stream: DataFrame, layout: SheetLayout, saved: scoring.SavedM
     keys = ["case_id", "received_at"]
 
     def append(batch: DataFrame, sink: sinks.BatchSink) -> None:
-        undiagnosed = batch.filter(cleaning.is_blank("diagnosis"))
-        rows = cleaning.coded(undiagnosed, layout).dropDuplicates(keys)
+        rows = batch.dropDuplicates(keys)
         stored = sink.stored(SCORES)
         if stored is not None:
             rows = rows.join(stored.select(*keys), keys, "left_anti")
         write_parquet(scoring.suggest(rows, saved), f"{sink.attempt}/{SCORES}")
-    run_available(stream.writeStream.foreachBatch(sinks.each_batch(output, SCORES, append)), checkpoint)
+    undiagnosed = cleaning.coded(stream.filter(cleaning.is_blank("diagnosis")), layout)
+    run_available(undiagnosed.writeStream.foreachBatch(sinks.each_batch(output, SCORES, append)), checkpoint)
 
 
 def read_scores(spark: SparkSession, output: str) -> DataFrame:
