@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from symptomix.operators import cleaning
-from symptomix.operators.frequent_sets import frequent_sets
+from symptomix.operators.frequent_sets import _packed, frequent_sets, set_counts
 from symptomix.operators.similar_cases import similar_cases
 from symptomix.plans import reports as R
 from symptomix.sources.tables import read_table, sheet_layout
@@ -43,6 +43,15 @@ def test_frequent_sets(spark, tmp_path, share):
     assert frequent_sets(kept.where("false"), names, str(tmp_path / "none")).count() == 0
 
 
+def test_set_counts_add_up_over_tasks_and_batches(spark):
+    """Each task counts its own cases, so no task needs a tree of all cases that share a symptom."""
+    x = np.random.default_rng(5).random((700, 11)) < 0.6
+    kept = spark.createDataFrame([(i, "x", v) for i, v in enumerate(x.astype(int).tolist())], FLAGS).repartition(3)
+    groups = [((), [0, 10]), ((4,), [5, 9]), ((1, 7, 3), [10])]
+    expected = [int(x[:, [*first, j]].all(axis=1).sum()) for first, last in groups for j in last]
+    assert set_counts(kept.select("flags").mapInArrow(_packed, "bits binary"), 11, groups) == expected
+
+
 def nearest(queries, past, k=5):
     """All pairs: {(case, rank): (past case, diagnosis, differing flags)}."""
     if not past:
