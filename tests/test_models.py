@@ -190,3 +190,12 @@ def test_clinic_join_does_not_pass_through_the_driver(spark, tiny):
     from symptomix.plans import model_reports
     plan = model_reports.clinic_accuracy_breakdown(spark, tiny)._jdf.queryExecution().sparkPlan().toString()
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_rows_stored_with_their_vector_need_no_other_features(spark, tmp_path):
+    """Many fits on the same rows then read a few numbers per case instead of every symptom."""
+    rows = spark.createDataFrame([(float(i % 2), [float(i % 2), 1.0, 0.0]) for i in range(20)], "class_id double, features array<double>")
+    models.with_vector(rows, 3).drop("features").write.parquet(str(tmp_path / "rows"))
+    stored = spark.read.parquet(str(tmp_path / "rows"))
+    scored = models.score(models.fit(models.TreeSettings(), stored), stored)
+    assert {(r["class_id"], r["predicted_class_id"]) for r in scored.collect()} == {(0.0, 0.0), (1.0, 1.0)}
