@@ -10,6 +10,7 @@ scheduled job runs; the same queries run continuously with another trigger.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,6 +21,7 @@ from symptomix.functions.sql import element_sums, number_array
 from symptomix.operators import cleaning, models, naive_bayes
 from symptomix.operators.ordering import rank_with_totals
 from symptomix.plans import prepare, scoring
+from symptomix.sources.packed_sheets import pack_sheet
 from symptomix.sources.tables import SheetLayout
 from symptomix.streaming import sinks, state
 
@@ -43,7 +45,10 @@ def run_available(writer, checkpoint: str) -> None:
 def upsert_case_versions(stream: DataFrame, table_root: str, checkpoint: str) -> None:
     """Merge each micro-batch into the current-case table (snapshot per batch id)."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        prepare.upsert_case_versions(batch, table_root, add_copies=True, number=batch_id)
+        # A merge reads its rows several times; unpacked and without this copy, each time costs a scan of all columns.
+        rows = pack_sheet(batch).persist(StorageLevel.DISK_ONLY)
+        prepare.upsert_case_versions(rows, table_root, add_copies=True, number=batch_id)
+        rows.unpersist()
     run_available(stream.writeStream.foreachBatch(merge), checkpoint)
 
 
