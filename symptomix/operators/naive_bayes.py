@@ -19,7 +19,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from symptomix.functions.sql import element_sums, string_array
@@ -57,6 +57,59 @@ def parameters(stats: DataFrame, feature_names: list[str] | tuple[str, ...],
         "class_id", "diagnosis", "feature_index", "feature_name", "log_prior", "log_theta")
 
 
+def weighted_sums(rows: DataFrame) -> DataFrame:
+    """Few rows ``class_id, weight, features`` from which Naive Bayes learns exactly what it learns from all ``rows``.
+
+    Every task adds up its own rows by class in NumPy.  One row holds a class's sums with weight 1, a
+    second one without symptoms has the weight of the other rows, so all numbers stay whole.
+    """
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts, sums = {}, {}
+        for batch in batches:
+            if len(batch):
+                order = np.argsort(batch["class_id"].to_numpy(), kind="stable")
+                found, starts, sizes = np.unique(batch["class_id"].to_numpy()[order], return_index=True, return_counts=True)
+                for class_id, n, added in zip(found, sizes, np.add.reduceat(np.stack(batch["features"])[order], starts, axis=0)):
+                    counts[class_id] = counts.get(class_id, 0) + n
+                    sums[class_id] = sums.get(class_id, 0) + added
+        found = list(sums)
+        for start in range(0, len(found), 1000):
+            part = found[start:start + 1000]
+            yield pd.DataFrame({"class_id": part, "weight": 1.0, "features": [sums[c] for c in part]})
+            more = [c for c in part if counts[c] > 1]
+            if more:
+                yield pd.DataFrame({"class_id": more, "weight": [counts[c] - 1.0 for c in more], "features": [np.zeros_like(sums[c]) for c in more]})
+
+    return rows.select("class_id", "features").mapInPandas(add, "class_id double, weight double, features array<double>")
+
+
+def judged_among_many(features: str, truth: Column, log_prior: np.ndarray, log_theta: np.ndarray) -> Column:
+    """``position`` of the likeliest class, its ``probability`` and that of the class at position ``truth``.
+
+    For thousands of classes, whose probabilities would take more room than the case itself.  Equal scores
+    go to the smaller position; classes with equal parameters are scored once, so that rounding cannot part them.
+    """
+    _, first, group, size = np.unique(np.column_stack([log_prior, log_theta]), axis=0, return_index=True, return_inverse=True, return_counts=True)
+    order = np.argsort(first)
+    first, size, group = first[order], size[order], np.argsort(order)[group.ravel()]
+    prior, theta = log_prior[first], np.ascontiguousarray(log_theta[first].T)
+    step = max(1, 2_000_000 // len(first))  # cases at a time: 16 MB of scores
+
+    def judge(column: pd.Series, truth: pd.Series) -> pd.DataFrame:
+        parts = [pd.DataFrame({"position": pd.Series(dtype="int32"), "probability": pd.Series(dtype=float), "true_probability": pd.Series(dtype=float)})]
+        for start in range(0, len(column), step):
+            scores = np.stack(column.iloc[start:start + step]) @ theta + prior
+            rows, best = np.arange(len(scores)), scores.argmax(axis=1)
+            scores = np.exp(scores - scores[rows, best, None])
+            total, at = scores @ size, truth.iloc[start:start + step].to_numpy()
+            parts.append(pd.DataFrame({"position": first[best].astype("int32"), "probability": 1 / total,
+                                       "true_probability": np.where(at >= 0, scores[rows, group[at]] / total, np.nan)}))
+        return pd.concat(parts[1:] or parts, ignore_index=True)
+
+    return F.pandas_udf(judge, "position int, probability double, true_probability double")(features, truth)
+
+
 @dataclass(frozen=True)
 class GroupedStatistics:
     """The statistics of each group of rows, such as a month or a fold.

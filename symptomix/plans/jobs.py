@@ -65,7 +65,7 @@ def train_and_evaluate(run: PreparedInput, name: str, settings, output_dir: str,
                        confusion: bool = True, bounded: bool = True) -> ModelRun:
     """Fit on the training split, score the test split, write model, predictions and metrics.
 
-    With ``bounded=False``, for any number of classes, predictions keep the probabilities of
+    With ``bounded=False``, for Naive Bayes over any number of classes, predictions keep the probabilities of
     the predicted and the true class only, not one per class.  Without training rows there is
     no model and no prediction, and the metrics are null.
     """
@@ -77,8 +77,10 @@ def train_and_evaluate(run: PreparedInput, name: str, settings, output_dir: str,
     model = models.fit(settings, train)
     labels = models.training_labels(train) if isinstance(settings, models.NaiveBayesSettings) else None
     models.save(model, labels, output_dir)
-    scored = models.score(model, test, labels)
-    scored = scored.withColumn("true_probability", models.probability_of(labels))
+    if bounded:
+        scored = models.score(model, test, labels).withColumn("true_probability", models.probability_of(labels))
+    else:
+        scored = models.score_among_many(model, test, labels)
     scored = decode(scored, run.dictionary, bounded).select(
         "case_id", "class_id", "diagnosis", "predicted_class_id", "predicted_diagnosis",
         "probability", "true_probability", *(["probabilities"] if bounded else []))

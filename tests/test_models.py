@@ -199,3 +199,29 @@ def test_rows_stored_with_their_vector_need_no_other_features(spark, tmp_path):
     stored = spark.read.parquet(str(tmp_path / "rows"))
     scored = models.score(models.fit(models.TreeSettings(), stored), stored)
     assert {(r["class_id"], r["predicted_class_id"]) for r in scored.collect()} == {(0.0, 0.0), (1.0, 1.0)}
+
+
+def test_naive_bayes_learns_the_same_from_sums(spark):
+    """MLlib gets at most two rows per task and class, and its parameters are those of all rows."""
+    rows = spark.range(0, 600, 1, 3).selectExpr("cast(id % 4 as double) class_id", "array(cast(id % 2 as double), cast(id % 5 = 0 as double), 1D) features")
+    few = naive_bayes.weighted_sums(rows)
+    assert few.count() <= 2 * 3 * 4 and few.agg(F.sum("weight")).first()[0] == 600
+    learned = models.fit(models.NaiveBayesSettings(), rows).stages[-1]
+    whole = models.estimator(models.NaiveBayesSettings()).fit(models.with_vector(rows))
+    assert learned.pi == whole.pi and learned.theta == whole.theta
+
+
+def test_many_classes_are_judged_as_by_their_probabilities(spark):
+    """Classes 2 and 5 have the same cases, so the smaller id stands for both; class 9 is in no training row."""
+    flags = {2.0: (1.0, 0.0, 1.0), 5.0: (1.0, 0.0, 1.0), 7.0: (0.0, 1.0, 0.0)}
+    train = spark.createDataFrame([(c, list(x)) for c, x in flags.items()], "class_id double, features array<double>")
+    test = train.union(spark.createDataFrame([(9.0, [0.0, 1.0, 1.0])], train.schema))
+    model, labels = models.fit(models.NaiveBayesSettings(), train), sorted(flags)
+    plain = models.score(model, test, labels).withColumn("true_probability", models.probability_of(labels))
+    expected = {r["class_id"]: r for r in plain.collect()}
+    found = {r["class_id"]: r for r in models.score_among_many(model, test, labels).collect()}
+    assert found.keys() == expected.keys() and found[5.0]["predicted_class_id"] == 2.0 and found[9.0]["true_probability"] is None
+    for c, row in found.items():
+        assert row["predicted_class_id"] == expected[c]["predicted_class_id"]
+        assert row["probability"] == pytest.approx(expected[c]["probability"])
+        assert row["true_probability"] == (None if c == 9.0 else pytest.approx(expected[c]["true_probability"]))
