@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from table_comparison import assert_same, duck, rows_of
+from symptomix.plans.prepare import prepare_model_input
 from symptomix.plans import expected_sql as X
 from symptomix.plans import reports as R
 
@@ -65,6 +66,13 @@ def test_prepared_table(spark, sf001):
     assert_same(rows_of(df.select("case_id", "class_id", "split")), expected)
 
 
+def test_prepared_cases_are_stored_packed(spark, tiny, tmp_path):
+    run = prepare_model_input(spark.read.parquet(f"{tiny}/case_sheet.parquet"), str(tmp_path / "run"))
+    assert spark.read.parquet(str(tmp_path / "run" / "prepared")).columns == ["case_id", "diagnosis", "class_id", "packed", "split"]
+    both = run.prepared.join(run.current.select("case_id", "codes"), "case_id")
+    assert both.count() == both.where(F.col("features") == F.col("codes").cast("array<double>")).count() > 0
+
+
 def test_split_ignores_partitioning(spark, sf001):
     from symptomix.operators.features import with_split
     base = R.drop_incomplete_rows(spark, sf001).select("case_id")
