@@ -9,6 +9,7 @@ that replaced it, and both operators here are unaffected by such repeats.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,11 +34,14 @@ def version_changes(batch: DataFrame, sink: BatchSink, payload: tuple[str, ...])
     if stored is None:
         news = fresh.select(KEY, row.alias("now"), F.lit(None).cast(fresh.select(row.alias("r")).schema["r"].dataType).alias("before"))
     else:
+        # Both sides of the join use it; without this copy each would read, code and score the whole batch.
+        fresh = fresh.persist(StorageLevel.DISK_ONLY)
         known = stored.select(KEY, "now").join(fresh.select(KEY), KEY, "left_semi")
         known = known.groupBy(KEY).agg(F.max_by("now", F.col(f"now.{ARRIVAL}")).alias("before"))
         news = (fresh.select(KEY, row.alias("now")).join(known, KEY, "left")
                      .filter(F.col("before").isNull() | (F.col(f"now.{ARRIVAL}") > F.col(f"before.{ARRIVAL}"))))
     news = write_parquet(news, f"{sink.attempt}/{VERSIONS}")
+    fresh.unpersist()
     signed = F.array(F.struct(F.lit(1).alias("sign"), F.col("now").alias("version")),
                      F.struct(F.lit(-1).alias("sign"), F.col("before").alias("version")))
     return (news.select(KEY, F.inline(signed)).filter(F.col("version").isNotNull())
